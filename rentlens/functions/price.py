@@ -24,9 +24,7 @@ PRICE_HI = 40000
 # ASCII white space removed from both ends: space, tab, LF, VT, FF, CR.
 _ASCII_SPACE = " \t\n\x0b\x0c\r"
 # A sign, digits, at most one '.', and at least one digit somewhere.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-# The part before the '.', sign included.
-_INT_PART = r"^([+-]?[0-9]*)"
+_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,12 +36,15 @@ def parse_price(price: Column | str) -> Column:
 
     '1500.7' -> 1500, '1500.' -> 1500, '.5' -> 0, ' +01500 ' -> 1500,
     '1,500' / '1e3' / '面议' / full-width digits / 99999999999 -> NULL.
+
+    One regex test decides whether the text is a number; the integer part is
+    then the text before the '.', which ``try_cast`` turns into an int (NULL
+    when it overflows).  A bare sign before the '.' means 0.
     """
     text = F.btrim(_col(price), F.lit(_ASCII_SPACE))
-    int_part = F.regexp_extract(text, _INT_PART, 1)
-    # '.5' and '-.5' have no digits before the point; their value is 0.
-    digits = F.when(F.regexp_replace(int_part, r"^[+-]", "") == "", F.lit("0")).otherwise(int_part)
-    return F.when(text.rlike(_NUMBER), digits.try_cast("int")).cast("int")
+    int_part = F.substring_index(text, ".", 1)
+    value = F.when(int_part.isin("", "+", "-"), F.lit(0)).otherwise(int_part.try_cast("int"))
+    return F.when(text.rlike(_NUMBER), value).cast("int")
 
 
 def is_valid_price(price_int: Column | str, lo: int = PRICE_LO, hi: int = PRICE_HI) -> Column:
