@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.price import PRICE_HI, PRICE_LO
@@ -136,16 +136,31 @@ def estate_summary(listings_raw: DataFrame, districts: DataFrame, rel_err: float
     )
 
 
-def top_estates_by_district(listings_raw: DataFrame, districts: DataFrame, k: int = 5) -> DataFrame:
+def top_estates_by_district(
+    listings_raw: DataFrame, districts: DataFrame, k: int = 5, buckets: int = 64
+) -> DataFrame:
     """The ``k`` addresses with most valid listings per district (ties by
-    address).  Counts are aggregated before ranking, so the window sorts one
-    row per (district, address), not per listing."""
-    from pyspark.sql import Window
-
+    address).
+
+    Counts are aggregated first, one row per (district, address).  Ranking
+    then runs in two levels so no single task sorts every address of a large
+    district: a top ``k`` per (district, address-hash bucket), then a final
+    rank over those candidates (at most ``k * buckets`` per district).  The
+    result is exact, since a district's top ``k`` is within the union of its
+    buckets' top ``k``."""
     rows, _ = configured_valid(listings_raw.where(F.col("addr").isNotNull()), districts, ["addr"])
     counts = rows.groupBy("pos", "area", "addr").agg(F.count(F.lit(1)).alias("listings"))
-    w = Window.partitionBy("pos").orderBy(F.desc("listings"), F.asc("addr"))
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = [F.desc("listings"), F.asc("addr")]
+    bucket = F.pmod(F.xxhash64("addr"), F.lit(buckets))
+    local = Window.partitionBy("pos", "bucket").orderBy(*order)
+    candidates = (
+        counts.withColumn("bucket", bucket)
+        .withColumn("r", F.row_number().over(local))
+        .where(F.col("r") <= k)
+        .drop("bucket", "r")
+    )
+    final = Window.partitionBy("pos").orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
     return ranked.select("pos", "area", F.col("rank").cast("int"), "addr", "listings")
 
 

@@ -22,6 +22,9 @@ from rentlens.session import run_dir
 from rentlens.sources import tables
 from rentlens.sources.csv_files import append_csv, read_listing_csv, write_snapshot
 
+# Tasks that write each district's folder of the clean listing table.
+WRITE_SPLITS = 32
+
 # --- listing cleaning -------------------------------------------------------
 
 
@@ -64,7 +67,12 @@ def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     previous one in this run folder) and return it as stored."""
     clean = cleaning.clean_listings(tables.listings_raw(spark, tables_dir))
     path = os.path.join(run_dir(spark, "clean_listings"), "listings")
-    clean.repartition("area").write.mode("overwrite").partitionBy("area").parquet(path)
+    # Cluster rows by district so each task writes few district folders, but
+    # split every district over WRITE_SPLITS tasks by a hash of the row: a
+    # district holding a third of the rows is written by many tasks, and a
+    # retried task gets exactly the same rows.
+    split = F.pmod(F.xxhash64("source_url", "item_pos", "crawled_at", "addr", "price"), F.lit(WRITE_SPLITS))
+    clean.repartition("area", split).write.mode("overwrite").partitionBy("area").parquet(path)
     schema = "addr string, price int, profile string, source_url string, item_pos int, crawled_at timestamp, area string"
     back = spark.read.schema(schema).parquet(path)
     return back.select("addr", "area", "price", "profile", "source_url", "item_pos", "crawled_at")
