@@ -1,7 +1,7 @@
 """Scraped rent text to an integer number of yuan.
 
-The rule is the classic non-ANSI string-to-int cast that the original
-analysis relied on: surrounding ASCII white space is ignored, the rest must be
+The rule is the classic non-ANSI string-to-int cast that listing analyses
+have long relied on: surrounding ASCII white space is ignored, the rest must be
 an optional sign and decimal digits with at most one '.', the fraction is
 truncated toward zero, and anything else (or a value outside the 32-bit range)
 becomes NULL.  Spark 4 runs ANSI by default, where a plain ``cast`` throws and

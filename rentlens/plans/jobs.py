@@ -348,7 +348,7 @@ def analyse_csv(
 
 def analyse_listing_csv(spark: SparkSession, paths, districts: DataFrame) -> DataFrame:
     """Card CSV files to the district summary with the approximate median
-    (1% rank error) of the original analysis."""
+    (1% rank error), cheap on very large inputs."""
     return analyse_csv(spark, paths, districts, "card", rel_err=0.01)
 
 

@@ -1,15 +1,12 @@
-import math
 import os
 import sys
 import tempfile
-from collections import Counter
 
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ("districts", "responses", "listings_raw", "csv_dumps")
 
 
 @pytest.fixture(scope="session")
@@ -36,29 +33,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "isoformat") and hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None) - v.utcoffset()
-    return v
-
-
-def bag(rows):
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
-
-
-def duck_rows(sf_dir, sql):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf_dir, t + '.parquet')}')")
-    return con.execute(sql).fetchall()
