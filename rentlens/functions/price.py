@@ -53,6 +53,14 @@ def is_valid_price(price_int: Column | str, lo: int = PRICE_LO, hi: int = PRICE_
     return F.coalesce(p.between(lo, hi), F.lit(False))
 
 
+def valid_price_or_null(price: Column | str, lo: int = PRICE_LO, hi: int = PRICE_HI) -> Column:
+    """The parsed price when it lies in [lo, hi], else NULL.  Aggregates skip
+    NULLs, so summaries can aggregate this column without a separate filter;
+    the parse is one common subexpression and runs once per row."""
+    p = parse_price(price)
+    return F.when(p.between(lo, hi), p)
+
+
 def price_class(
     price: Column | str,
     lo: int = PRICE_LO,

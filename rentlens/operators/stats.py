@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.functions.price import PRICE_HI, PRICE_LO
+from rentlens.functions.price import PRICE_HI, PRICE_LO, valid_price_or_null
 from rentlens.operators.cleaning import filter_price_range
 from rentlens.operators.districts import attach, keep_configured, of_profile, small_sorted
 
@@ -89,7 +89,11 @@ def district_summary(
     ``profile`` in display order; a district without valid prices gets NULLs."""
     conf = of_profile(districts, profile).select("pos", "area")
     rows, bounded = keep_configured(listings_raw.select("area", "price"), districts, profile)
-    stats = rent_stats(filter_price_range(rows, lo, hi), ["area"], rel_err)
+    # No row filter: invalid prices become NULL and the aggregates skip them,
+    # so the price is parsed once per row.  A district with no valid price
+    # gets NULL statistics either way.
+    priced = rows.select("area", valid_price_or_null("price", lo, hi).alias("price"))
+    stats = rent_stats(priced, ["area"], rel_err)
     out = attach(conf, stats, "area", bounded).select("pos", "area", *SUMMARY_COLUMNS)
     return small_sorted(out, "pos")
 
@@ -99,7 +103,8 @@ def all_profiles_summary(listings_raw: DataFrame, districts: DataFrame, rel_err:
     listing matched on its own profile and exact area."""
     conf = districts.select("profile", "pos", "area")
     rows, bounded = keep_configured(listings_raw.select("profile", "area", "price"), districts, None)
-    stats = rent_stats(filter_price_range(rows), ["profile", "area"], rel_err)
+    priced = rows.select("profile", "area", valid_price_or_null("price").alias("price"))
+    stats = rent_stats(priced, ["profile", "area"], rel_err)
     out = attach(conf, stats, ["profile", "area"], bounded).select("profile", "pos", "area", *SUMMARY_COLUMNS)
     return small_sorted(out, "profile", "pos")
 
