@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rentlens.llm import bpe, exact_dedup, packing, quality, simhash, toxicity
+from rentlens.llm import bpe, exact_dedup, packing, quality, simhash, substring_dedup, toxicity
 from rentlens.llm.common import table
 
 
@@ -33,6 +33,17 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    left = substring_dedup.remove_repeated_passages(table(spark, folder, "documents"), window=50)
+    return left.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_removed",
+        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"),
+    )
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     coded = bpe.encode_and_decode(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
