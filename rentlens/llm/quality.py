@@ -164,7 +164,7 @@ def quality_scores(
     trusted = labels.where(F.col(quality_col) == 1).select(F.col(id_col).cast("long").alias("id")).distinct()
     codes = alphabet(texts, symbols)
     counts = (
-        texts.join(trusted, "id", "left_semi")
+        texts.join(trusted.hint("merge"), "id", "left_semi")
         .select("text")
         .mapInArrow(_count_trigrams(codes, symbols), "gram long, n long")
         .groupBy("gram")
