@@ -152,11 +152,13 @@ def repeated_windows(texts: DataFrame, copies: DataFrame, window: int, shortest:
         found = stored(found, "substring-dedup", "zstd")
         rows = found.select("id", F.explode("runs").alias("run"))
         repeated = rows.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+        # read back, so that the joins below deal out both sides anew and can split a very common run
+        repeated = stored(repeated.select("run", "low"), "substring-dedup")
         if length < window:
             alive = rows.join(repeated, "run", "left_semi").groupBy("id").agg(F.collect_list("run").alias("alive"))
             searched, shorter = texts.join(alive, "id"), length
     placed = found.select("id", F.inline(F.arrays_zip(F.col("runs").alias("run"), F.col("places").alias("place"))))
-    later = placed.join(repeated.select("run", "low"), "run").where("id > low")
+    later = placed.join(repeated, "run").where("id > low")
     return later.groupBy("id").agg(F.collect_list("place").alias("places"))
 
 
