@@ -10,7 +10,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rentlens.llm import bpe, exact_dedup, packing, quality, simhash, substring_dedup, toxicity
+from rentlens.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    html_text,
+    packing,
+    quality,
+    simhash,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from rentlens.llm.common import table
 
 
@@ -86,3 +97,22 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it passes its language's limit."""
     found = quality.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC bundles and report what reading them back gives."""
+    records = warc.read_archives(warc.write_archives(table(spark, folder, "pages")))
+    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    found = embedding_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"), threshold=0.93)
+    kept = (F.col("id") == F.col("component_id")).alias("kept")
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept)
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    found = html_text.extract_main_text(table(spark, folder, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
