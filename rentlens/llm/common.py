@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens._shipping import ship_by_value
@@ -25,6 +28,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts together have at most ``most_bytes`` bytes,
+    or one row each, so that memory follows neither the batch nor its long texts."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < batch.num_rows:
+        used = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, used + most_bytes, side="right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def worker_state(name: str, make: Callable[[], object]) -> object:
     """An object that a Python worker keeps between tasks, made on first use."""
     home = sys.modules.setdefault("rentlens_worker_state", types.ModuleType("rentlens_worker_state"))

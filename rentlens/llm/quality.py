@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rentlens._shipping import ship_by_value
-from rentlens.llm.common import stored
+from rentlens.llm.common import stored, text_slices
 
 START, OTHER = 0, 1
 
@@ -39,19 +39,23 @@ def trigrams(texts: list[str | None], codes: np.ndarray, symbols: int) -> tuple[
 
 
 def _count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(0x110000, np.int64)
     for batch in batches:
-        points, _ = code_points(batch.column(0).to_pylist())
-        found = np.bincount(points[points > 0])
-        seen = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[seen])], ["point", "n"])
+        for part in text_slices(batch, 0):
+            points, _ = code_points(part.column(0).to_pylist())
+            found = np.bincount(points)
+            total[: len(found)] += found
+    total[0] = 0
+    seen = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["point", "n"])
 
 
 def _count_trigrams(codes: np.ndarray, symbols: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(symbols**3, np.int64)
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                grams, _ = trigrams(batch.column(0).slice(first, 500).to_pylist(), codes, symbols)
+            for part in text_slices(batch, 0):
+                grams, _ = trigrams(part.column(0).to_pylist(), codes, symbols)
                 total += np.bincount(grams, minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
@@ -124,8 +128,7 @@ def _scorer(model, symbols: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, logp = model.value
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
+            for part in text_slices(batch, 2):
                 grams, sizes = trigrams(part.column(2).to_pylist(), codes, symbols)
                 sums = np.r_[0.0, np.cumsum(logp[grams], dtype=np.float64)]
                 ends = np.cumsum(sizes)
