@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, functions as F
 
 from rentlens._shipping import ship_by_value
-from rentlens.llm.common import Memo, worker_state
+from rentlens.llm.common import Memo, text_slices, worker_state
 
 
 def byte_symbols() -> list[str]:
@@ -112,8 +112,7 @@ def _round_trip(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_state("bpe " + path, lambda: WordBpe(path))
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                part = batch.slice(first, 200)
+            for part in text_slices(batch, 1):
                 pairs = [codec.encode_and_decode(t or "") for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from rentlens._shipping import ship_by_value
 from rentlens.llm.bpe import byte_symbols
-from rentlens.llm.common import Memo, stored, worker_state
+from rentlens.llm.common import Memo, stored, text_slices, worker_state
 
 
 class SpacedEncoder:
@@ -77,8 +77,7 @@ def _tokeniser(tokenizer_path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_state("encoder " + tokenizer_path, lambda: SpacedEncoder(tokenizer_path))
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
+            for part in text_slices(batch, 2):
                 ids = [encoder.encode(t or "") + end for t in part.column(2).to_pylist()]
                 narrow = [np.frombuffer(x, "<u4") for x in ids]
                 yield pa.RecordBatch.from_arrays(

@@ -176,11 +176,12 @@ def quality_scores(
     logp = kneser_ney(stored(counts, "quality"), symbols)
     model = docs.sparkSession.sparkContext.broadcast((codes, logp))
     scores = stored(texts.mapInArrow(_scorer(model, symbols), "id long, lang string, loss double"), "quality")
-    limits = (
+    limits = stored(
         scores.join(trusted, "id", "left_semi")
         .groupBy("lang")
         .agg(F.percentile_approx("loss", [0.5, quantile], 10_000).alias("q"))
-        .select("lang", (F.col("q")[0] + spread * (F.col("q")[1] - F.col("q")[0])).alias("most"))
+        .select("lang", (F.col("q")[0] + spread * (F.col("q")[1] - F.col("q")[0])).alias("most")),
+        "quality",
     )
     return scores.join(limits, "lang", "left").select(
         "id",

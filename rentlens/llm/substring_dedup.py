@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rentlens._shipping import ship_by_value
-from rentlens.llm.common import stored, worker_state
+from rentlens.llm.common import stored, text_slices, worker_state
 
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -95,8 +95,7 @@ def _level(window: int, length: int, shorter: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = worker_state("powers", Powers)
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                part = batch.slice(first, 200)
+            for part in text_slices(batch, 1):
                 ids, runs, places = [], [], []
                 for k, text in enumerate(part.column(1)):
                     words = split_words(text.as_py())
@@ -165,8 +164,7 @@ def repeated_windows(texts: DataFrame, copies: DataFrame, window: int, shortest:
 def _without(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                part = batch.slice(first, 200)
+            for part in text_slices(batch, 1):
                 kept, counts, removed = [], [], []
                 for text, places, copy in zip(*part.columns[1:]):
                     words = split_words(text.as_py())
