@@ -96,6 +96,7 @@ def blocks(page: str | None) -> list[Block]:
         article = article or tag in ("article", "main") or "main" in names.split() and tag != "body"
         stack.append((tag, f"{path}/{tag}{'.' + names if names else ''}"[-400:], aside, article))
     parts.append(page[position:])
+    linked = linked and (inside_link > 0 or not parts[-1].strip())
     end()
     return found
 

@@ -117,10 +117,10 @@ def serve(
     active = sorted(s for s in queues if queues[s])
     while active:
         total = sum(share[s] for s in active)
-        needed = min((min(cut, queues[s][0][2]) - credit[s]) / max(share[s] / total, 1e-9) for s in active)
-        grant = max(room, needed) if total else room
+        part = {s: share[s] / total if total else 1 / len(active) for s in active}
+        needed = min((min(cut, queues[s][0][2]) - credit[s]) / max(part[s], 1e-9) for s in active)
         for source in active:
-            credit[source] += grant * share[source] / total if total else grant / len(active)
+            credit[source] += max(room, needed) * part[source]
             queue = queues[source]
             while queue and credit[source] >= min(cut, queue[0][2]):
                 document, start, left = queue.popleft()
