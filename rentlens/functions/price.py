@@ -24,7 +24,7 @@ PRICE_HI = 40000
 # ASCII white space removed from both ends: space, tab, LF, VT, FF, CR.
 _ASCII_SPACE = " \t\n\x0b\x0c\r"
 # A sign, digits, at most one '.', and at least one digit somewhere.
-_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
+_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

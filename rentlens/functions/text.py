@@ -12,8 +12,6 @@ as NULL so they cost nothing there.
 
 from __future__ import annotations
 
-import codecs
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,22 +28,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _decode_one(raw, charset):
+def decode_bytes(raw, charset):
+    """Text of ``raw`` in ``charset``; None for invalid bytes, for names of no
+    charset and for codecs that do not give text, such as ``hex``."""
     if raw is None or charset is None:
         return None
     try:
-        codec = codecs.lookup(charset)
-    except LookupError:
-        return None
-    try:
-        return bytes(raw).decode(codec.name, errors="strict")
-    except (UnicodeDecodeError, ValueError):
+        return bytes(raw).decode(charset, errors="strict")
+    except (LookupError, ValueError):
         return None
 
 
 @F.pandas_udf(StringType())
 def _decode_other(body: pd.Series, charset: pd.Series) -> pd.Series:
-    return pd.Series([_decode_one(b, c) for b, c in zip(body, charset)], dtype=object)
+    return pd.Series([decode_bytes(b, c) for b, c in zip(body, charset)], dtype=object)
 
 
 def is_utf8_charset(charset: Column) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from rentlens.functions.price import NEGOTIABLE, PRICE_HI, PRICE_LO, is_valid_price, parse_price, price_class
 from rentlens.functions.text import decode_utf8, is_utf8_charset, _decode_other
 from rentlens.operators.crawl import frontier
-from rentlens.operators.districts import bounded_values
 
 REJECTION_CLASSES = ("null_price", "negotiable", "unparseable", "below", "above", "valid")
 
@@ -33,15 +32,10 @@ def unconfigured_areas(listings_raw: DataFrame, districts: DataFrame) -> DataFra
     rows (and valid rows) they hold.  NULL area is one of them."""
     valid = is_valid_price(parse_price("price")).cast("int")
     rows = listings_raw.select("area", valid.alias("ok"))
-    areas = bounded_values(districts, "area")
-    if areas is not None:
-        rows = rows.where(F.col("area").isNull() | ~F.col("area").isin(areas))
-    else:
-        known = districts.select("area").distinct()
-        rows = rows.join(known, rows.area.eqNullSafe(known.area), "left_anti")
-    return rows.groupBy("area").agg(
+    areas = rows.groupBy("area").agg(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("ok"), F.lit(0)).cast("bigint").alias("valid_rows")
     )
+    return areas.join(districts.select("area").distinct(), "area", "left_anti")
 
 
 def repeated_listings(listings_raw: DataFrame) -> DataFrame:
@@ -109,30 +103,18 @@ def district_coverage(checked: DataFrame, districts: DataFrame) -> DataFrame:
     )
 
 
-def csv_file_audit(records: DataFrame, heads: DataFrame) -> DataFrame:
-    """Per file: BOM, records after the header, header repeats, NULL prices
-    and valid prices.  ``records`` is (path, rec, c0, c1, c2) with rec 0 the
-    header; ``heads`` is (path, bom)."""
-    header = records.where(F.col("rec") == 0).select(
-        "path", F.col("c0").alias("h0"), F.col("c1").alias("h1"), F.col("c2").alias("h2")
-    )
-    body = records.where(F.col("rec") > 0).join(header, "path", "left")
-    same = (
-        F.col("c0").eqNullSafe(F.col("h0")) & F.col("c1").eqNullSafe(F.col("h1")) & F.col("c2").eqNullSafe(F.col("h2"))
-    )
-    per = body.groupBy("path").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(same).alias("header_repeats"),
-        F.count_if(F.col("c2").isNull()).alias("null_price"),
-        F.count_if(is_valid_price(parse_price("c2"))).alias("valid_price"),
-    )
-    out = heads.join(per, "path", "left")
-    z = F.lit(0).cast("bigint")
-    return out.select(
-        "path",
-        "bom",
-        F.coalesce("records", z).alias("records"),
-        F.coalesce("header_repeats", z).alias("header_repeats"),
-        F.coalesce("null_price", z).alias("null_price"),
-        F.coalesce("valid_price", z).alias("valid_price"),
+def csv_file_audit(files: DataFrame) -> DataFrame:
+    """Per file: BOM, records after the header, header repeats, NULL prices and valid prices.
+
+    ``files`` has one row per file with its records in order, the header first
+    (see ``rentlens.sources.csv_files.parse_files``)."""
+    header, price = F.get("records", F.lit(0)), F.get("record", F.lit(2))
+    rows = files.select("path", "bom", header.alias("header"), F.posexplode_outer("records").alias("n", "record"))
+    later = F.col("n") > 0
+    return rows.groupBy("path").agg(
+        F.bool_or("bom").alias("bom"),
+        F.count_if(later).alias("records"),
+        F.count_if(later & (F.col("record") == F.col("header"))).alias("header_repeats"),
+        F.count_if(later & price.isNull()).alias("null_price"),
+        F.count_if(later & is_valid_price(parse_price(price))).alias("valid_price"),
     )

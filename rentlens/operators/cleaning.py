@@ -41,7 +41,7 @@ def clean_listings(listings: DataFrame, lo: int = PRICE_LO, hi: int = PRICE_HI)
 
 def filter_districts(listings: DataFrame, districts: DataFrame, profile: str | None = "card") -> DataFrame:
     """Rows whose ``area`` equals a configured district name exactly."""
-    return keep_configured(listings, districts, profile)[0]
+    return keep_configured(listings, districts, profile)
 
 
 def project_listing(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.urls import CARD_BASE, LIST_HEAD, LIST_TAIL, card_page_url, list_page_url
-from rentlens.operators.districts import bounded_values, of_profile
+from rentlens.operators.districts import of_profile
 
 
 def frontier(
@@ -76,17 +76,13 @@ def tag_district(responses: DataFrame, districts: DataFrame, profile: str = "car
         .agg(F.first("slug").alias("slug"))
     )
     conf = of_profile(districts, profile).select("slug", "area")
-    small = bounded_values(conf, "slug") is not None
-    return pages.join(F.broadcast(conf) if small else conf, "slug", "left").select("url", "slug", "area")
+    return pages.join(conf, "slug", "left").select("url", "slug", "area")
 
 
 def fetch_status_by_district(responses: DataFrame, districts: DataFrame) -> DataFrame:
     """Attempts and distinct URLs per configured district and status."""
     conf = districts.select("profile", "slug", "pos", "area")
-    small = bounded_values(conf, "slug") is not None
-    tagged = responses.select("profile", "slug", "url", "status").join(
-        F.broadcast(conf) if small else conf, ["profile", "slug"]
-    )
+    tagged = responses.select("profile", "slug", "url", "status").join(conf, ["profile", "slug"])
     return tagged.groupBy("profile", "pos", "area", "status").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_distinct("url").alias("urls")
     )
@@ -137,25 +133,21 @@ def refetched_pages(responses: DataFrame) -> DataFrame:
     return per.where(F.col("ok_fetches") >= 2)
 
 
-def crawl_progress(frontier_df: DataFrame, responses: DataFrame, districts: DataFrame) -> DataFrame:
-    """Per district: configured pages, fetched, pending and attempts made on
-    frontier URLs."""
-    per_url = responses.select("url", "status").groupBy("url").agg(
-        F.count(F.lit(1)).alias("attempts"), F.max((F.col("status") == 200).cast("int")).alias("ok")
-    )
-    joined = frontier_df.select("profile", "pos", "url").join(per_url, "url", "left")
-    per = joined.groupBy("profile", "pos").agg(
-        F.coalesce(F.sum("ok"), F.lit(0)).cast("bigint").alias("fetched"),
-        F.coalesce(F.sum("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
+def crawl_progress(districts: DataFrame, url_states: DataFrame) -> DataFrame:
+    """Per configured district: pages fetched and pending, and attempts made.
+    ``url_states`` has (url, attempts, ok), one row per URL."""
+    front = frontier(districts).select("profile", "pos", "url")
+    per = front.join(url_states, "url").groupBy("profile", "pos").agg(
+        F.sum("ok").alias("fetched"), F.sum("attempts").alias("attempts")
     )
+    fetched = F.coalesce("fetched", F.lit(0)).cast("bigint")
     conf = districts.select("profile", "pos", "area", "n_pages")
-    out = conf.join(per, ["profile", "pos"], "left").select(
+    return conf.join(per, ["profile", "pos"], "left").select(
         "profile",
         "pos",
         "area",
         "n_pages",
-        F.coalesce("fetched", F.lit(0)).cast("bigint").alias("fetched"),
-        (F.col("n_pages") - F.coalesce("fetched", F.lit(0))).cast("bigint").alias("pending"),
+        fetched.alias("fetched"),
+        (F.col("n_pages") - fetched).cast("bigint").alias("pending"),
         F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
     )
-    return out

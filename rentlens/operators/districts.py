@@ -1,9 +1,8 @@
 """The district configuration and how listings are matched to it.
 
-The configuration is a small dimension table, one row per district.  When it
-has at most ``max_rows`` rows (checked with a bounded read, never a full
-collect) the configured names are inlined as an ``IN`` list, which Catalyst
-pushes into the parquet scan; above that bound a semi join is used instead.
+The configuration has one row per district. Statistics are aggregated per area
+first, so only one row per area meets it. Where single listings are filtered by
+it, Spark chooses the join by the table's size and splits a hot area.
 """
 
 from __future__ import annotations
@@ -11,47 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Inline at most this many configured names into a scan filter.
-MAX_INLINE_DISTRICTS = 1000
-
 
 def of_profile(districts: DataFrame, profile: str | None) -> DataFrame:
     return districts if profile is None else districts.where(F.col("profile") == profile)
 
 
-def bounded_values(df: DataFrame, column: str, max_rows: int = MAX_INLINE_DISTRICTS):
-    """Distinct non-NULL values of ``column``, or None when there are more than
-    ``max_rows`` rows.  Reads at most ``max_rows + 1`` rows."""
-    rows = df.select(column).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return sorted({r[0] for r in rows if r[0] is not None})
-
-
-def keep_configured(
-    listings: DataFrame, districts: DataFrame, profile: str | None = "card"
-) -> tuple[DataFrame, bool]:
-    """Listings whose ``area`` equals a configured area exactly.
-
-    Returns the filtered listings and whether the number of matched areas is
-    bounded by the configuration (so later per-area results may be broadcast).
-    """
-    conf = of_profile(districts, profile)
-    areas = bounded_values(conf, "area")
-    if areas is not None:
-        return listings.where(F.col("area").isin(areas)), True
-    keys = conf.select("area").distinct()
-    return listings.join(keys, "area", "left_semi"), False
-
-
-def attach(dim: DataFrame, stats: DataFrame, on, bounded: bool) -> DataFrame:
-    """Left join the per-district results onto the configuration rows, so
-    every configured district gets exactly one slot."""
-    right = F.broadcast(stats) if bounded else stats
-    return dim.join(right, on, "left")
-
-
-def small_sorted(df: DataFrame, *cols) -> DataFrame:
-    """Order a result that is bounded by the configuration (a handful of rows)
-    without a sampling job: one partition, sorted."""
-    return df.coalesce(1).sortWithinPartitions(*cols)
+def keep_configured(listings: DataFrame, districts: DataFrame, profile: str | None = "card") -> DataFrame:
+    """Listings whose ``area`` equals a configured area exactly."""
+    areas = of_profile(districts, profile).select("area").distinct()
+    return listings.join(areas, "area", "left_semi").select(*listings.columns)

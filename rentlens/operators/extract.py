@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.address import clean_address, compose_address
 from rentlens.operators.crawl import first_ok
-from rentlens.operators.districts import bounded_values, of_profile
+from rentlens.operators.districts import of_profile
 from rentlens.operators.html_parse import parse_pages
 
 PAGE_COLUMNS = ("profile", "slug", "page_no", "charset", "body")
@@ -38,7 +38,7 @@ def reject_reason(min_nodes: int = CARD_ADDR_NODE + 1) -> Column:
 
     Card pages: undecodable bytes, or a card without its address node or
     without price text.  List pages: undecodable bytes, text directly inside a
-    location block, a price block without ``b``, or fewer addresses or
+    location block, a sub-area without an address, a price block without ``b``, or fewer addresses or
     districts than prices.  A page with no cards or listings is accepted.
     """
     card = (
@@ -48,6 +48,7 @@ def reject_reason(min_nodes: int = CARD_ADDR_NODE + 1) -> Column:
     n_prices = F.size("prices")
     lst = (
         F.when(F.col("text_in_addr"), F.lit("text directly inside a location block"))
+        .when(F.col("stray_sub"), F.lit("sub-area without an address"))
         .when(F.exists("prices", lambda p: ~p["has_b"]), F.lit("price block without b"))
         .when(F.col("n_addr") < n_prices, F.lit("fewer addresses than prices"))
         .when(F.col("n_area") < n_prices, F.lit("fewer districts than prices"))
@@ -136,7 +137,6 @@ def card_listings(checked: DataFrame, districts: DataFrame) -> DataFrame:
     slug: (url, item_pos, addr, area, price)."""
     items = card_items(checked.where(F.col("accepted") & (F.col("profile") == "card")))
     conf = of_profile(districts, "card").select("slug", "area")
-    small = bounded_values(conf, "slug") is not None
-    return items.join(F.broadcast(conf) if small else conf, "slug", "left").select(
+    return items.join(conf, "slug", "left").select(
         "url", "item_pos", "addr", "area", "price"
     )

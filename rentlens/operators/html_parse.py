@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rentlens._shipping import ship_by_value
+from rentlens.functions.text import decode_bytes
 
 ship_by_value(__name__)
 
@@ -178,11 +179,11 @@ def list_facts(root: _Element, addr_cls: str, price_cls: str):
     Each child element of a location block is walked node by node, counting
     from 1: node 1 (unless its sole text is '[') adds an address, node 2 a
     district, node 4 gives the latest address its sub-area.  A text node
-    directly inside a location block is reported, as is a price block
-    without a ``b``.
+    directly inside a location block is reported, as are a sub-area without an
+    address text to belong to and a price block without a ``b``.
     """
     addrs, areas = [], []
-    text_child = False
+    text_child = stray_sub = False
     prices = []
     for el in iter_elements(root):
         if has_class_token(el, addr_cls):
@@ -197,9 +198,11 @@ def list_facts(root: _Element, addr_cls: str, price_cls: str):
                             addrs.append({"addr": s, "sub": None, "has_sub": False})
                     elif count == 2:
                         areas.append(sole_text(node))
-                    elif count == 4 and addrs:
+                    elif count == 4 and addrs and addrs[-1]["addr"] is not None:
                         addrs[-1]["sub"] = sole_text(node)
                         addrs[-1]["has_sub"] = True
+                    elif count == 4:
+                        stray_sub = True
         if has_class_token(el, price_cls):
             b = next((d for d in iter_elements(el) if d.tag == "b"), None)
             prices.append({"price": None if b is None else sole_text(b), "has_b": b is not None})
@@ -220,6 +223,7 @@ def list_facts(root: _Element, addr_cls: str, price_cls: str):
         "n_addr": len(addrs),
         "n_area": len(areas),
         "text_in_addr": text_child,
+        "stray_sub": stray_sub,
         "prices": prices,
     }
 
@@ -246,22 +250,13 @@ PRICE_T = pa.struct([("price", pa.string()), ("has_b", pa.bool_())])
 FACTS_DDL = (
     "html_ok boolean, cards array<struct<nodes:array<string>,price:string>>, "
     "locs array<struct<addr:string,area:string,sub:string,has_sub:boolean>>, "
-    "n_addr int, n_area int, text_in_addr boolean, "
+    "n_addr int, n_area int, text_in_addr boolean, stray_sub boolean, "
     "prices array<struct<price:string,has_b:boolean>>, matches array<string>"
 )
 
 
 def _decode(body, charset, profile):
-    if body is None:
-        return None
-    if profile != "list" and charset is not None and charset.lower() not in ("utf-8", "utf8"):
-        enc = charset.lower()
-    else:
-        enc = "utf-8"
-    try:
-        return bytes(body).decode(enc, errors="strict")
-    except (LookupError, UnicodeDecodeError, ValueError):
-        return None
+    return decode_bytes(body, "utf-8" if profile == "list" or charset is None else charset.lower())
 
 
 def parse_pages(
@@ -281,7 +276,7 @@ def parse_pages(
 
     Output adds: ``html_ok`` (the body decoded under the profile's rule),
     ``cards`` (card pages), ``locs``/``n_addr``/``n_area``/``text_in_addr``/
-    ``prices`` (list pages) and ``matches``; the body is dropped.
+    ``stray_sub``/``prices`` (list pages) and ``matches``; the body is dropped.
     """
     in_fields = [f for f in pages.schema.fields if f.name != "body"]
     keep = [f.name for f in in_fields]
@@ -293,7 +288,7 @@ def parse_pages(
         for batch in batches:
             cols = batch.to_pydict()
             bodies, charsets, profiles = cols["body"], cols["charset"], cols["profile"]
-            html_ok, cards, locs, n_addr, n_area, tia, prices, matches = ([] for _ in range(8))
+            html_ok, cards, locs, n_addr, n_area, tia, stray, prices, matches = ([] for _ in range(9))
             for body, cs, prof in zip(bodies, charsets, profiles):
                 html = _decode(body, cs, prof)
                 html_ok.append(html is not None)
@@ -303,6 +298,7 @@ def parse_pages(
                     n_addr.append(None)
                     n_area.append(None)
                     tia.append(None)
+                    stray.append(None)
                     prices.append(None)
                     matches.append(None)
                     continue
@@ -314,6 +310,7 @@ def parse_pages(
                     n_addr.append(lf["n_addr"])
                     n_area.append(lf["n_area"])
                     tia.append(lf["text_in_addr"])
+                    stray.append(lf["stray_sub"])
                     prices.append(lf["prices"])
                 else:
                     cards.append(card_facts(root, card_cls))
@@ -321,6 +318,7 @@ def parse_pages(
                     n_addr.append(None)
                     n_area.append(None)
                     tia.append(None)
+                    stray.append(None)
                     prices.append(None)
                 matches.append(class_matches(root, sel[0], sel[1], sel[2]) if sel else None)
             arrays = [batch.column(batch.schema.get_field_index(k)) for k in keep]
@@ -331,11 +329,12 @@ def parse_pages(
                 pa.array(n_addr, pa.int32()),
                 pa.array(n_area, pa.int32()),
                 pa.array(tia, pa.bool_()),
+                pa.array(stray, pa.bool_()),
                 pa.array(prices, pa.list_(PRICE_T)),
                 pa.array(matches, pa.list_(pa.string())),
             ]
             names = keep + [
-                "html_ok", "cards", "locs", "n_addr", "n_area", "text_in_addr", "prices", "matches",
+                "html_ok", "cards", "locs", "n_addr", "n_area", "text_in_addr", "stray_sub", "prices", "matches",
             ]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 

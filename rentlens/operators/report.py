@@ -41,9 +41,10 @@ def stack_series(series: DataFrame) -> DataFrame:
     """Add the bottom and top of each bar segment: running sums of a
     district's values in series order.  Both are NULL where value is NULL."""
     w = Window.partitionBy("pos").orderBy("stat_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hi = F.sum("value").over(w)
-    out = series.withColumn("stack_hi", F.when(F.col("value").isNotNull(), hi))
-    return out.withColumn("stack_lo", F.col("stack_hi") - F.col("value")).select(
+    below = w.rowsBetween(Window.unboundedPreceding, -1)
+    shown = F.col("value").isNotNull()
+    out = series.withColumn("stack_hi", F.when(shown, F.sum("value").over(w)))
+    return out.withColumn("stack_lo", F.when(shown, F.coalesce(F.sum("value").over(below), F.lit(0.0)))).select(
         "pos", "area", "stat_pos", "stat", "value", "stack_lo", "stack_hi"
     )
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.price import PRICE_HI, PRICE_LO, valid_price_or_null
 from rentlens.operators.cleaning import filter_price_range
-from rentlens.operators.districts import attach, keep_configured, of_profile, small_sorted
+from rentlens.operators.districts import of_profile
 
 SUMMARY_COLUMNS = ("min_price", "max_price", "mean_price", "median_price")
 
@@ -88,54 +88,47 @@ def district_summary(
     """(pos, area, min, max, mean, median) for every configured district of
     ``profile`` in display order; a district without valid prices gets NULLs."""
     conf = of_profile(districts, profile).select("pos", "area")
-    rows, bounded = keep_configured(listings_raw.select("area", "price"), districts, profile)
     # No row filter: invalid prices become NULL and the aggregates skip them,
     # so the price is parsed once per row.  A district with no valid price
     # gets NULL statistics either way.
-    priced = rows.select("area", valid_price_or_null("price", lo, hi).alias("price"))
+    priced = listings_raw.select("area", valid_price_or_null("price", lo, hi).alias("price"))
     stats = rent_stats(priced, ["area"], rel_err)
-    out = attach(conf, stats, "area", bounded).select("pos", "area", *SUMMARY_COLUMNS)
-    return small_sorted(out, "pos")
+    return conf.join(stats, "area", "left").select("pos", "area", *SUMMARY_COLUMNS).orderBy("pos")
 
 
 def all_profiles_summary(listings_raw: DataFrame, districts: DataFrame, rel_err: float = 0.0) -> DataFrame:
     """The summary for every configured district of every profile, each
     listing matched on its own profile and exact area."""
     conf = districts.select("profile", "pos", "area")
-    rows, bounded = keep_configured(listings_raw.select("profile", "area", "price"), districts, None)
-    priced = rows.select("profile", "area", valid_price_or_null("price").alias("price"))
+    priced = listings_raw.select("profile", "area", valid_price_or_null("price").alias("price"))
     stats = rent_stats(priced, ["profile", "area"], rel_err)
-    out = attach(conf, stats, ["profile", "area"], bounded).select("profile", "pos", "area", *SUMMARY_COLUMNS)
-    return small_sorted(out, "profile", "pos")
+    out = conf.join(stats, ["profile", "area"], "left").select("profile", "pos", "area", *SUMMARY_COLUMNS)
+    return out.orderBy("profile", "pos")
 
 
 def align_districts(listings_raw: DataFrame, districts: DataFrame, profile: str = "card") -> DataFrame:
     """Exactly one slot per configured district, in configured order, with its
     number of valid listings (0 when it has none)."""
     conf = of_profile(districts, profile).select("pos", "area")
-    rows, bounded = keep_configured(listings_raw.select("area", "price"), districts, profile)
-    counts = filter_price_range(rows).groupBy("area").agg(F.count(F.lit(1)).alias("listings"))
-    out = attach(conf, counts, "area", bounded).select(
-        "pos", "area", F.coalesce("listings", F.lit(0)).cast("bigint").alias("listings")
-    )
-    return small_sorted(out, "pos")
+    priced = listings_raw.select("area", valid_price_or_null("price").alias("price"))
+    counts = priced.groupBy("area").agg(F.count("price").alias("listings"))
+    out = conf.join(counts, "area", "left")
+    return out.select("pos", "area", F.coalesce("listings", F.lit(0)).cast("bigint").alias("listings")).orderBy("pos")
 
 
-def configured_valid(listings_raw: DataFrame, districts: DataFrame, cols, profile: str = "card"):
+def configured_valid(listings_raw: DataFrame, districts: DataFrame, cols, profile: str = "card") -> DataFrame:
     """Valid listings of configured districts with ``pos`` attached.
 
-    Returns (rows, bounded).  ``cols`` are the listing columns to keep."""
+    ``cols`` are the listing columns to keep."""
     conf = of_profile(districts, profile).select("pos", "area")
-    rows, bounded = keep_configured(listings_raw.select("area", "price", *cols), districts, profile)
-    valid = filter_price_range(rows)
-    right = F.broadcast(conf) if bounded else conf
-    return valid.join(right, "area"), bounded
+    priced = listings_raw.select("area", *cols, valid_price_or_null("price").alias("price"))
+    return priced.join(conf, "area").where(F.col("price").isNotNull())
 
 
 def estate_summary(listings_raw: DataFrame, districts: DataFrame, rel_err: float = 0.0) -> DataFrame:
     """Statistics per (district, estate address).  A dominant estate is one
     group among many; partial aggregation reduces it map-side."""
-    rows, _ = configured_valid(listings_raw.where(F.col("addr").isNotNull()), districts, ["addr"])
+    rows = configured_valid(listings_raw.where(F.col("addr").isNotNull()), districts, ["addr"])
     return rent_stats(rows, ["pos", "area", "addr"], rel_err, count=True).select(
         "pos", "area", "addr", "listings", *SUMMARY_COLUMNS
     )
@@ -153,7 +146,7 @@ def top_estates_by_district(
     rank over those candidates (at most ``k * buckets`` per district).  The
     result is exact, since a district's top ``k`` is within the union of its
     buckets' top ``k``."""
-    rows, _ = configured_valid(listings_raw.where(F.col("addr").isNotNull()), districts, ["addr"])
+    rows = configured_valid(listings_raw.where(F.col("addr").isNotNull()), districts, ["addr"])
     counts = rows.groupBy("pos", "area", "addr").agg(F.count(F.lit(1)).alias("listings"))
     order = [F.desc("listings"), F.asc("addr")]
     bucket = F.pmod(F.xxhash64("addr"), F.lit(buckets))
@@ -178,7 +171,7 @@ def utc_month(ts: str) -> Column:
 
 def monthly_district_summary(listings_raw: DataFrame, districts: DataFrame, rel_err: float = 0.0) -> DataFrame:
     """Statistics per district and UTC calendar month of ``crawled_at``."""
-    rows, _ = configured_valid(listings_raw, districts, ["crawled_at"])
+    rows = configured_valid(listings_raw, districts, ["crawled_at"])
     rows = rows.withColumn("month", utc_month("crawled_at"))
     return rent_stats(rows, ["pos", "area", "month"], rel_err, count=True).select(
         "pos", "area", "month", "listings", *SUMMARY_COLUMNS
@@ -191,7 +184,7 @@ def price_quantiles_by_district(
     """Approximate deciles (by default) of each configured district with at
     least one valid price, one row per quantile."""
     qs = [round(0.1 * i, 1) for i in range(1, 10)] if qs is None else list(qs)
-    rows, _ = configured_valid(listings_raw, districts, [])
+    rows = configured_valid(listings_raw, districts, [])
     accuracy = int(math.ceil(1.0 / rel_err))
     per = rows.groupBy("pos", "area").agg(F.percentile_approx("price", qs, accuracy).alias("v"))
     qarr = F.array(*[F.lit(float(q)) for q in qs])
@@ -204,38 +197,36 @@ def price_quantiles_by_district(
 
 def price_histogram_by_district(listings_raw: DataFrame, districts: DataFrame, width: int = 1000) -> DataFrame:
     """Valid listings per rent band of ``width`` yuan per district."""
-    rows, _ = configured_valid(listings_raw, districts, [])
+    rows = configured_valid(listings_raw, districts, [])
     band = (F.floor(F.col("price") / F.lit(width)) * F.lit(width)).cast("int")
     return rows.groupBy("pos", "area", band.alias("band_lo")).agg(F.count(F.lit(1)).alias("listings"))
 
 
-def distinct_estates_by_district(
-    listings_raw: DataFrame, districts: DataFrame, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
-    """Distinct estate addresses with a valid rent per configured district.
-
-    A HyperLogLog sketch per district gives the count with one small partial
-    state per task.  Districts whose estimate is below ``exact_below`` are
-    recounted exactly; only their (district, address) pairs are shuffled,
-    which is bounded by that threshold per map task.  Districts without rows
-    get 0.
-    """
+def distinct_estates_by_district(listings_raw: DataFrame, districts: DataFrame) -> DataFrame:
+    """Distinct estate addresses with a valid rent per configured district; 0
+    for a district without any. Repeats collapse before the pairs are counted."""
     conf = of_profile(districts, "card").select("pos", "area")
-    rows, bounded = configured_valid(listings_raw.where(F.col("addr").isNotNull()), districts, ["addr"])
-    approx = rows.groupBy("pos").agg(F.approx_count_distinct("addr", rsd).alias("est"))
-    small = approx.where(F.col("est") < exact_below).select("pos")
-    small_b = F.broadcast(small) if bounded else small
-    exact = (
-        rows.join(small_b, "pos", "left_semi")
-        .select("pos", "addr")
-        .distinct()
-        .groupBy("pos")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    est = approx.join(exact, "pos", "left").select(
-        "pos", F.coalesce("exact", "est").alias("estates")
-    )
-    out = attach(conf, est, "pos", bounded).select(
-        "pos", "area", F.coalesce("estates", F.lit(0)).cast("bigint").alias("estates")
+    priced = filter_price_range(listings_raw.select("area", "addr", "price").dropna(subset=["area", "addr"]))
+    estates = priced.select("area", "addr").distinct().groupBy("area").agg(F.count("*").alias("estates"))
+    out = conf.join(estates, "area", "left")
+    return out.select("pos", "area", F.coalesce("estates", F.lit(0)).cast("bigint").alias("estates")).orderBy("pos")
+
+
+def estate_price_changes(listings_raw: DataFrame, districts: DataFrame) -> DataFrame:
+    """How each estate's median rent moves from one month with listings to the next.
+
+    One row per district of either profile, exact address and UTC month of
+    crawling. An estate's first month has no previous one to compare with."""
+    rows = listings_raw.where(F.col("addr").isNotNull()).select("profile", "area", "addr", "price", "crawled_at")
+    priced = filter_price_range(rows).withColumn("month", utc_month("crawled_at"))
+    medians = priced.groupBy("profile", "area", "addr", "month").agg(quantile("price").alias("median_price"))
+    months = Window.partitionBy("profile", "pos", "addr").orderBy("month")
+    return (
+        medians.join(districts.select("profile", "pos", "area"), ["profile", "area"])
+        .withColumn("previous_month", F.lag("month").over(months))
+        .withColumn("previous_median", F.lag("median_price").over(months))
+        .withColumn("change", F.col("median_price") - F.col("previous_median"))
+        .select(
+            "profile", "pos", "area", "addr", "month", "median_price", "previous_month", "previous_median", "change"
+        )
     )
-    return small_sorted(out, "pos")

@@ -20,10 +20,7 @@ from rentlens.operators import audit, cleaning, crawl, extract, report, stats
 from rentlens.plans import ingest
 from rentlens.session import run_dir
 from rentlens.sources import tables
-from rentlens.sources.csv_files import append_csv, read_listing_csv, write_snapshot
-
-# Tasks that write each district's folder of the clean listing table.
-WRITE_SPLITS = 32
+from rentlens.sources.csv_files import append_csv, listings_of_files, parse_files, read_listing_csv, write_snapshot
 
 # --- listing cleaning -------------------------------------------------------
 
@@ -67,15 +64,14 @@ def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     previous one in this run folder) and return it as stored."""
     clean = cleaning.clean_listings(tables.listings_raw(spark, tables_dir))
     path = os.path.join(run_dir(spark, "clean_listings"), "listings")
-    # Cluster rows by district so each task writes few district folders, but
-    # split every district over WRITE_SPLITS tasks by a hash of the row: a
-    # district holding a third of the rows is written by many tasks, and a
-    # retried task gets exactly the same rows.
-    split = F.pmod(F.xxhash64("source_url", "item_pos", "crawled_at", "addr", "price"), F.lit(WRITE_SPLITS))
-    clean.repartition("area", split).write.mode("overwrite").partitionBy("area").parquet(path)
-    schema = "addr string, price int, profile string, source_url string, item_pos int, crawled_at timestamp, area string"
-    back = spark.read.schema(schema).parquet(path)
-    return back.select("addr", "area", "price", "profile", "source_url", "item_pos", "crawled_at")
+    # Partition by a copy of the area, as a folder name cannot tell an empty
+    # text from NULL. The hint clusters districts and splits large ones by size.
+    clean = clean.withColumn("district", F.col("area")).hint("rebalance", "district")
+    clean.write.mode("overwrite").partitionBy("district").parquet(path)
+    schema = "addr string, area string, price int, profile string, source_url string, item_pos int, crawled_at timestamp"
+    return spark.read.schema(schema).parquet(path).select(
+        "addr", "area", "price", "profile", "source_url", "item_pos", "crawled_at"
+    )
 
 
 # --- statistics ------------------------------------------------------------
@@ -128,6 +124,10 @@ def monthly_district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.monthly_district_summary(tables.listings_raw(spark, tables_dir), tables.districts(spark, tables_dir))
 
 
+def estate_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.estate_price_changes(tables.listings_raw(spark, tables_dir), tables.districts(spark, tables_dir))
+
+
 def price_quantiles_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.price_quantiles_by_district(
         tables.listings_raw(spark, tables_dir), tables.districts(spark, tables_dir)
@@ -288,6 +288,18 @@ def ingest_list_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_list_pages(spark, tables.responses(spark, tables_dir), run_dir(spark, "ingest_list_pages"))
 
 
+def repeat_crawl_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly ingest runs on the same card and list stores."""
+    responses, districts = tables.responses(spark, tables_dir), tables.districts(spark, tables_dir)
+    return ingest.repeat_crawl_runs(spark, responses, districts, run_dir(spark, "repeat_crawl_runs"))
+
+
+def listing_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed on each page between its good fetches."""
+    responses, districts = tables.responses(spark, tables_dir), tables.districts(spark, tables_dir)
+    return ingest.listing_change_log(spark, responses, districts, run_dir(spark, "listing_change_log"))
+
+
 def district_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = extract.quarantine(extract.page_facts(tables.responses(spark, tables_dir)))
     return audit.district_coverage(checked, tables.districts(spark, tables_dir))
@@ -303,6 +315,15 @@ def rent_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.stack_series(report.chart_series(summary))
 
 
+def rent_report_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List pages to the stacked chart series, districts read from the pages."""
+    checked = extract.quarantine(extract.page_facts(tables.responses(spark, tables_dir), "list"))
+    summary = stats.district_summary(
+        extract.zip_listing_fields(checked), tables.districts(spark, tables_dir), profile="list"
+    )
+    return report.stack_series(report.chart_series(summary))
+
+
 # --- CSV sinks ----------------------------------------------------------------
 
 
@@ -327,38 +348,40 @@ def sink_csv_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- saved CSV files ----------------------------------------------------------
-#
-# These read listing CSV files from a folder or glob (``paths``); ``root``,
-# when given, is cut from the front of each file path in the output.
 
 
-def scan_listings_csv(spark: SparkSession, paths, root: str | None = None) -> DataFrame:
-    """(path, addr, area, price) of every record of the listing CSV files."""
-    return read_listing_csv(spark, paths, root=root)
+def scan_listings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(path, addr, area, price) of every record of the saved listing CSV files."""
+    return listings_of_files(tables.csv_dumps(spark, tables_dir))
 
 
-def analyse_csv(
-    spark: SparkSession, paths, districts: DataFrame, profile: str, rel_err: float = 0.0
-) -> DataFrame:
-    """Four rent statistics per configured district of ``profile`` from CSV
-    files saved by that profile's scraper."""
-    rows = read_listing_csv(spark, paths)
-    return stats.district_summary(rows, districts, profile=profile, rel_err=rel_err)
+def analyse_site_csv(spark: SparkSession, tables_dir: str, profile: str, rel_err: float = 0.0) -> DataFrame:
+    """Four rent statistics per configured district of ``profile`` from the
+    CSV files that the site's scraper saved under ``/landing/<profile>/``."""
+    files = tables.csv_dumps(spark, tables_dir).where(F.col("path").startswith(f"/landing/{profile}/"))
+    return stats.district_summary(listings_of_files(files), tables.districts(spark, tables_dir), profile, rel_err)
 
 
-def analyse_listing_csv(spark: SparkSession, paths, districts: DataFrame) -> DataFrame:
-    """Card CSV files to the district summary with the approximate median
-    (1% rank error), cheap on very large inputs."""
-    return analyse_csv(spark, paths, districts, "card", rel_err=0.01)
+def analyse_listing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card CSV files to the district summary, the median within 1% of its rank."""
+    return analyse_site_csv(spark, tables_dir, "card", rel_err=0.01)
 
 
-def analyse_list_csv(spark: SparkSession, paths, districts: DataFrame) -> DataFrame:
-    """List CSV files (headers repeated per run) to the district summary."""
-    return analyse_csv(spark, paths, districts, "list", rel_err=0.0)
+def analyse_list_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List CSV files, with their repeated headers, to the district summary."""
+    return analyse_site_csv(spark, tables_dir, "list")
 
 
-def csv_file_audit(spark: SparkSession, paths, root: str | None = None) -> DataFrame:
-    """Per file: BOM, records, repeated headers, NULL and valid prices."""
-    from rentlens.sources.csv_files import file_heads, read_csv_records
+def analyse_each_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rent statistics of every file on its own, for each configured district in it."""
+    rows = listings_of_files(tables.csv_dumps(spark, tables_dir)).where(F.col("area").isNotNull())
+    per_file = stats.rent_stats(cleaning.filter_price_range(rows), ["path", "area"], count=True)
+    conf = tables.districts(spark, tables_dir).select("profile", "pos", "area")
+    return per_file.join(conf, "area").select(
+        "path", "profile", "pos", "area", "listings", *stats.SUMMARY_COLUMNS
+    )
 
-    return audit.csv_file_audit(read_csv_records(spark, paths, root), file_heads(spark, paths, root))
+
+def csv_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: BOM, records, repeated headers, NULL and valid prices."""
+    return audit.csv_file_audit(parse_files(tables.csv_dumps(spark, tables_dir)))

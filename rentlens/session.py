@@ -31,3 +31,26 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``."""
     stamp = time.strftime("%Y%m%d-%H%M%S", time.gmtime())
     return os.path.join(work_root(spark), "rentlens", job, f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def file_status(spark: SparkSession, path: str):
+    """The file system's entry for ``path``, or None when there is none."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.getFileStatus(where) if system.exists(where) else None
+
+
+def new_version(folder: str) -> str:
+    """A new sub-folder that sorts after all earlier ones. A table that each run
+    replaces is written there, so that readers of the last version are not disturbed."""
+    return os.path.join(folder, f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_version(spark: SparkSession, folder: str) -> str:
+    """The newest complete version in ``folder``."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "version=*", "_SUCCESS"))
+    system = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [entry.getPath().getParent().toString() for entry in system.globStatus(where)]
+    if not found:
+        raise FileNotFoundError(f"{folder} holds no complete version")
+    return max(found)

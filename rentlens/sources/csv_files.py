@@ -13,12 +13,22 @@ writers bound file size with ``maxRecordsPerFile`` to keep that unit small.
 
 from __future__ import annotations
 
+import codecs
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens._shipping import ship_by_value
+
+ship_by_value(__name__)
+
 # Every column is text; the price rules parse it later.
 LISTING_CSV_SCHEMA = "addr string, area string, price string"
-RECORD_SCHEMA = "c0 string, c1 string, c2 string"
+# One field, quoted (inner quotes doubled) or plain, and what ends it.
+_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)"|([^,\n]*?))(,|\r?\n|\Z)')
 # Rows per written part file; each part is parsed by one task when read back.
 MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -59,24 +69,53 @@ def read_listing_csv(spark: SparkSession, paths, root: str | None = None) -> Dat
     return df.select(_relative_path(root).alias("path"), "addr", "area", "price")
 
 
-def read_csv_records(spark: SparkSession, paths, root: str | None = None) -> DataFrame:
-    """Every record of every file, header included, with its order in the
-    file: (path, rec, c0, c1, c2).  A multi-line file is read whole by one
-    task, so ids increase through each file and ``rec`` 0 is its header."""
-    df = spark.read.schema(RECORD_SCHEMA).options(header=False, **_READ_OPTIONS).csv(paths)
-    df = df.select(_relative_path(root).alias("path"), F.monotonically_increasing_id().alias("rid"), "c0", "c1", "c2")
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("path").orderBy("rid")
-    return df.select("path", (F.row_number().over(w) - 1).alias("rec"), "c0", "c1", "c2")
+def _records(text: str) -> list[list[str | None]]:
+    """The records of a CSV text, an empty field as None. Blank lines are no records."""
+    records, record, at = [], [], 0
+    while at < len(text) or record:
+        field = _FIELD.match(text, at)
+        quoted, plain, end = field.groups()
+        record.append((plain if quoted is None else quoted.replace('""', '"')) or None)
+        at = field.end()
+        if end != ",":
+            if record != [None] or quoted is not None:
+                records.append(record)
+            record = []
+    return records
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for n in range(batch.num_rows):
+            content = batch.column(1)[n].as_py() or b""
+            bom = content.startswith(codecs.BOM_UTF8)
+            records = _records(content.decode("utf-8-sig", "replace"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(n, 1), pa.array([bom]), pa.array([records], pa.list_(pa.list_(pa.string())))],
+                ["path", "bom", "records"],
+            )
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """(path, bom, records) of CSV files given as (path, content) rows, the
+    shape of Spark's ``binaryFile`` source. ``records`` starts with the header."""
+    return files.select("path", "content").mapInArrow(_parse, "path string, bom boolean, records array<array<string>>")
+
+
+def listings_of_files(files: DataFrame) -> DataFrame:
+    """(path, addr, area, price): every record after the header of files given
+    as (path, content) rows. The header's names tell which field is which."""
+    parsed = parse_files(files).select(
+        "path", F.get("records", F.lit(0)).alias("header"), F.explode(F.slice("records", 2, 2**31 - 1)).alias("record")
+    )
 
+    def field(*names: str):
+        places = [F.array_position("header", name) for name in names]
+        place = F.greatest(*places) if len(places) > 1 else places[0]
+        return F.when(place > 0, F.get("record", (place - 1).cast("int")))
 
-def file_heads(spark: SparkSession, paths, root: str | None = None) -> DataFrame:
-    """(path, bom): whether each file starts with a UTF-8 byte order mark."""
-    df = spark.read.format("binaryFile").load(paths)
-    return df.select(
-        _relative_path(root).alias("path"),
-        (F.substring("content", 1, 3) == F.unhex(F.lit("EFBBBF"))).alias("bom"),
+    return parsed.select(
+        "path", field("addr", "address").alias("addr"), field("area").alias("area"), field("price").alias("price")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rowbags import bag
 from rentlens.operators import extract
 from rentlens.plans import ingest
+from rentlens.session import latest_version
 from rentlens.sources import tables
 from rentlens.sources.csv_files import read_listing_csv
 
@@ -23,16 +24,16 @@ def test_card_ingest_outputs(spark, data_root):
     resp, dist = tables.responses(spark, sf), tables.districts(spark, sf)
     listings = ingest.ingest_card_pages(spark, resp, dist, out)
     checked = extract.quarantine(extract.page_facts(resp, "card"))
-    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    rejects = spark.read.parquet(os.path.join(out, "runs", "*", "rejects"))
     assert rejects.where(F.col("reason").isNull()).count() == 0
     assert rejects.count() == checked.where(~F.col("accepted")).count()
-    files = [f for f in os.listdir(os.path.join(out, "listings_csv")) if f.endswith(".csv")]
+    folder = latest_version(spark, os.path.join(out, "listings_csv")).removeprefix("file:")
+    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
     assert files and all(
-        open(os.path.join(out, "listings_csv", f), "rb").read().startswith(b"\xef\xbb\xbfaddr,area,price\n")
+        open(os.path.join(folder, f), "rb").read().startswith(b"\xef\xbb\xbfaddr,area,price\n")
         for f in files
     )
-    back = read_listing_csv(spark, os.path.join(out, "listings_csv")).select("addr", "area", "price")
-    assert bag(back.collect()) == bag(_blank_to_null(listings).collect())
+    assert bag(ingest.card_store(spark, out).collect()) == bag(_blank_to_null(listings).collect())
 
 
 def test_list_ingest_outputs(spark, data_root):

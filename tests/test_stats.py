@@ -71,17 +71,12 @@ def test_exact_summary_unchanged_by_partitioning(spark, sf001):
     assert a == b == c
 
 
-def test_distinct_estates_within_tolerance(spark, sf001):
-    lr = tables.listings_raw(spark, sf001)
-    d = tables.districts(spark, sf001)
-    rows, _ = stats.configured_valid(lr.where(F.col("addr").isNotNull()), d, ["addr"])
-    exact = {r.pos: r.n for r in rows.groupBy("pos").agg(F.countDistinct("addr").alias("n")).collect()}
-    for r in stats.distinct_estates_by_district(lr, d).collect():
-        want = exact.get(r.pos, 0)
-        if want < 100:
-            assert r.estates == want
-        else:
-            assert abs(r.estates - want) <= 0.05 * want
+def test_distinct_estates_are_counted_exactly(spark, sf001):
+    lr, d = tables.listings_raw(spark, sf001), tables.districts(spark, sf001)
+    rows = stats.configured_valid(lr.where(F.col("addr").isNotNull()), d, ["addr"])
+    want = {r.pos: r.n for r in rows.groupBy("pos").agg(F.count_distinct("addr").alias("n")).collect()}
+    got = {r.pos: r.estates for r in stats.distinct_estates_by_district(lr, d).collect()}
+    assert got == {pos: want.get(pos, 0) for pos in got} and set(want) <= set(got)
 
 
 def test_histogram_sums_to_valid_rows(spark, sf001):
