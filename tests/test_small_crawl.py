@@ -151,3 +151,16 @@ def test_price_ends_with_the_text(spark):
     texts = ["1500.7", "1500.7 ", "1500.7 ", "1500.7\u0085", "1500\n"]
     found = spark.createDataFrame([(t,) for t in texts], "p string").select(parse_price("p")).collect()
     assert [r[0] for r in found] == [1500, None, None, None, 1500]
+
+
+def test_estate_prices_by_month(spark, tmp_path):
+    folder = str(tmp_path)
+    rows = [("a", "东区", p, "card", "u", i, day) for i, (p, day) in enumerate([("100", MARCH), ("300", MARCH), ("250", APRIL), ("x", APRIL)])]
+    rows += [("a", "东区", "900", "list", "u", 9, MARCH), (None, "东区", "900", "card", "u", 10, MARCH)]
+    spark.createDataFrame(rows, tables.LISTINGS_SCHEMA).write.parquet(f"{folder}/listings_raw.parquet")
+    spark.createDataFrame([("card", 0, "east", "东区", 1)], tables.DISTRICTS_SCHEMA).write.parquet(f"{folder}/districts.parquet")
+    found = jobs.estate_price_changes(spark, folder).orderBy("month").collect()
+    assert [tuple(r)[3:] for r in found] == [
+        ("a", dt.date(2026, 3, 1), 100.0, None, None, None),
+        ("a", dt.date(2026, 4, 1), 250.0, dt.date(2026, 3, 1), 100.0, 150.0),
+    ]
