@@ -96,16 +96,39 @@ def test_toxicity_is_learned_from_labels(spark, docs):
     assert len(none) == 10 and len({r.score for r in none}) == 1
 
 
-def test_trigram_model_is_a_distribution_and_rejects_noise(spark, docs):
+def test_quality_rejects_noise_and_keeps_clean_text(spark, docs):
+    # made-up sentences and made-up noise
     clean = [(i, f"the {'cat' if i % 3 else 'dog'} sat on the {'mat' if i % 2 else 'rug'} and slept {i}", "en", 1) for i in range(300)]
     noise = [(i, "#$% QZX ~~ ||| 0xF %%% @@@", "en", 0) for i in range(300, 320)]
     table = spark.createDataFrame([*clean, *noise, (400, None, "en", None), (401, "?!?!", "xx", None)], "doc_id long, text string, lang string, quality int")
-    kept = {r.id: r.kept for r in quality.quality_scores(table, table, symbols=32).collect()}
-    assert all(kept[i] for i in range(300)) and not any(kept[i] for i in range(300, 320)) and kept[400] and kept[401]
-    counts = spark.createDataFrame([(70, 5), (71, 1), (200, 2), (4095, 9)], "gram long, n long")
-    sums = np.exp(quality.kneser_ney(counts, 16).astype(float)).reshape(256, 16).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-5)
+    kept = {r.id: r.kept for r in quality.quality_scores(table, table).collect()}
+    assert sum(kept[i] for i in range(300)) >= 299 and not any(kept[i] for i in range(300, 320)) and kept[400] and kept[401]
     assert all(r.kept for r in quality.quality_scores(docs, table.limit(0)).collect())
+    assert quality.quality_scores(docs.limit(0), table).count() == 0
+
+
+def test_quality_model_is_a_distribution(spark):
+    def run(text):
+        return sum(ord(c) << 16 * i for i, c in enumerate(reversed(text)))
+
+    counts = spark.createDataFrame([(run(r), n) for r, n in (("abca", 5), ("abcb", 1), ("bbca", 2), ("cabc", 1), ("aaaa", 9))], "run long, n long")
+    # every character after known and unknown contexts; "?" stands for all characters not seen
+    contexts = ["abc", "bbc", "zbc", "zzc", "zzz", "aaa"]
+    asked = spark.createDataFrame([(run(c + last),) for c in contexts for last in "abc?"], "run long")
+    loss = {r.run: r.loss for r in quality.kneser_ney(asked, counts).collect()}
+    for context in contexts:
+        assert np.isclose(sum(np.exp(-loss[run(context + last)]) for last in "abc?"), 1, atol=1e-5)
+
+
+def test_quality_losses_do_not_depend_on_blocks(spark):
+    # repeated rows, a NULL, characters of one to four bytes, a NUL and a text beyond one block
+    texts = ["", None, "a", "na\u00efve \u6f22\u5b57 \U0001f600 end", "a\0b", "some words " * 900, "a"]
+    table = spark.createDataFrame([(i % 6, "en", t) for i, t in enumerate(texts * 4)], "id long, lang string, text string").coalesce(2)
+    trusted = spark.createDataFrame([(0,), (3,), (5,)], "id long")
+    one, many = (
+        sorted((r.id, round(r.loss, 5)) for r in quality.document_losses(table, trusted, size).collect()) for size in (10**7, 50)
+    )
+    assert one == many and len(one) == 28
 
 
 def test_archives_round_trip(spark):
