@@ -27,7 +27,7 @@ from rentlens.llm.common import stored, text_slices
 from rentlens.session import run_dir
 
 ORDER = 4
-PIECE = 1 << 21
+PIECE = 1 << 20
 BLOCK = "block long, ids array<long>, langs array<string>, sizes array<long>, frames array<binary>"
 
 
@@ -163,7 +163,7 @@ def kneser_ney(runs: DataFrame, counts: DataFrame) -> DataFrame:
     return found.select("run", (-F.log("p")).cast("float").alias("loss"))
 
 
-def document_losses(texts: DataFrame, trusted: DataFrame, block_bytes: int = 32_000_000) -> DataFrame:
+def document_losses(texts: DataFrame, trusted: DataFrame, block_bytes: int = 16_000_000) -> DataFrame:
     """(id, lang, loss) of every row of ``texts`` (id, lang, text) under a model of the ``trusted`` ids' texts."""
     spark = texts.sparkSession
     name = f"quality_blocks_{uuid.uuid4().hex}"
