@@ -222,7 +222,7 @@ def quality_scores(
     limits = stored(
         scores.join(trusted.where(~learned), "id", "left_semi")
         .groupBy("lang")
-        .agg(F.percentile_approx("loss", [0.5, quantile], 10_000).alias("q"))
+        .agg(F.percentile(F.round("loss", 3), F.array(F.lit(0.5), F.lit(quantile))).alias("q"))
         .select("lang", (F.col("q")[0] + spread * (F.col("q")[1] - F.col("q")[0])).alias("most")),
         "quality",
     )
