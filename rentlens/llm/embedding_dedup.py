@@ -2,10 +2,12 @@
 
 Every vector keeps a list of its nearest neighbours so far. The lists start
 from vectors that fall on the same side of random planes, and are refined in
-rounds: a neighbour of a neighbour is likely a neighbour. A list that is full of
-links is enlarged. A sample of vectors compared with all others measures the
-recall, and more planes are drawn until it suffices. Links inside the groups found
-are then counted exactly, block by block.
+rounds: a neighbour of a neighbour is likely a neighbour. Neighbours outside a
+vector's own group have places of their own, so that copies never fill its list,
+and rounds go on until none finds a link between groups. Vectors from a sample of
+groups, compared with all others, measure the recall; until it suffices more planes
+are drawn, or all pairs are compared once that is less work. Links inside
+the groups found are then counted exactly, block by block.
 """
 
 from __future__ import annotations
@@ -111,20 +113,28 @@ def first_pairs(vectors: DataFrame, planes: int, tables: range, floor: float, se
     return ordered.mapInArrow(_neighbours_in_order(floor), "a long, b long, cosine double").distinct()
 
 
-def nearest(pairs: DataFrame, size: int) -> DataFrame:
-    """(node, near, cosine): each vector's ``size`` best neighbours."""
-    both = pairs.select(F.col("a").alias("node"), F.col("b").alias("near"), "cosine").unionByName(
-        pairs.select(F.col("b").alias("node"), F.col("a").alias("near"), "cosine")
+def nearest(pairs: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+    """(node, near, component): each vector's ``size`` best neighbours in its own
+    group and as many outside it, with the group of the neighbour."""
+    own = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
+    other = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
+    pairs = pairs.join(own, "a", "left").join(other, "b", "left")
+    pairs = pairs.withColumns({"group_a": F.coalesce("group_a", "a"), "group_b": F.coalesce("group_b", "b")})
+    pairs = pairs.withColumn("inside", F.col("group_a") == F.col("group_b"))
+    both = pairs.select(F.col("a").alias("node"), F.col("b").alias("near"), F.col("group_b").alias("component"), "inside", "cosine")
+    both = both.unionByName(
+        pairs.select(F.col("b").alias("node"), F.col("a").alias("near"), F.col("group_a").alias("component"), "inside", "cosine")
     )
-    best = Window.partitionBy("node").orderBy(F.desc("cosine"), "near")
-    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= size).drop("rank")
+    best = Window.partitionBy("node", "inside").orderBy(F.desc("cosine"), "near")
+    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= size).select("node", "near", "component")
 
 
-def refine(vectors: DataFrame, pairs: DataFrame, size: int, floor: float) -> DataFrame:
-    """Pairs of vectors that share a listed neighbour and have not been scored yet."""
-    lists = stored(nearest(pairs, size), "embedding-dedup")
-    a, b = lists.select("node", F.col("near").alias("a")), lists.select("node", F.col("near").alias("b"))
-    fresh = a.join(b, "node").where("a < b").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
+def refine(vectors: DataFrame, pairs: DataFrame, groups: DataFrame, size: int, floor: float) -> DataFrame:
+    """Pairs of vectors of different groups that share a listed neighbour and have not been scored yet."""
+    lists = stored(nearest(pairs, groups, size), "embedding-dedup")
+    a = lists.select("node", F.col("near").alias("a"), F.col("component").alias("group_a"))
+    b = lists.select("node", F.col("near").alias("b"), F.col("component").alias("group_b"))
+    fresh = a.join(b, "node").where("a < b AND group_a != group_b").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
     left = vectors.select(F.col("id").alias("a"), F.col("unit").alias("unit_a"))
     right = vectors.select(F.col("id").alias("b"), F.col("unit").alias("unit_b"))
     both = fresh.join(right, "b").join(left, "a").select("a", "b", "unit_a", "unit_b")
@@ -141,37 +151,95 @@ def refine(vectors: DataFrame, pairs: DataFrame, size: int, floor: float) -> Dat
     return both.mapInArrow(score, "a long, b long, cosine double")
 
 
-def missed_links(vectors: DataFrame, groups: DataFrame, threshold: float, sample: int, seed: int) -> tuple[DataFrame, int, int]:
-    """Compare ``sample`` vectors with all others: the links between different
-    groups, how many these are, and how many links the sample has."""
-    known = vectors.join(groups, vectors.id == groups.node, "left").select(
+def with_groups(vectors: DataFrame, groups: DataFrame) -> DataFrame:
+    """(id, label, unit, component) of all vectors; one without links is its own group."""
+    return vectors.join(groups, vectors.id == groups.node, "left").select(
         "id", "label", "unit", F.coalesce("component", "id").alias("component")
     )
-    chosen = known.orderBy(F.xxhash64("id", F.lit(seed))).limit(sample).collect()
-    by_label: dict[str, tuple] = {}
-    for label in {r.label for r in chosen}:
-        own = [r for r in chosen if r.label == label]
-        by_label[label] = np.array([r.id for r in own]), np.array([r.component for r in own]), np.array([r.unit for r in own])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def one_link_each(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Positions of the first link of each row to each group."""
+    return np.unique(np.stack([rows, groups]), axis=1, return_index=True)[1]
+
+
+def missed_links(known: DataFrame, threshold: float, enough: int, seed: int, step: int = 4096, steps: int = 16) -> tuple[DataFrame, int, int]:
+    """Compare one vector from each of many groups with all others: (a, b, cosine)
+    of links between different groups, how many of the vectors have one, and how
+    many have any link.
+
+    A large group counts once, like a small one. ``step`` more groups are
+    taken until ``enough`` vectors with links have been seen, all groups have been
+    taken, or ``steps`` are done: links are then so rare that the sample says
+    how many vectors lack one, not which share of the links is known.
+    """
+    members = known.groupBy("component").agg(F.min_by("id", F.xxhash64("id", F.lit(seed))).alias("id"))
+    members = stored(members.select("id", F.xxhash64("component", F.lit(seed)).alias("place")), "embedding-dedup")
+    missed, lost, linked = None, 0, 0
+    for turn in range(steps):
+        chosen = members.orderBy("place", "id").offset(turn * step).limit(step).select("id")
+        chosen = known.join(F.broadcast(chosen), "id").select("id", "label", "unit", "component").toArrow()
+        if not chosen.num_rows:
+            break
+        names = np.array(chosen.column("label").to_pylist())
+        by_label = {}
+        for label in np.unique(names).tolist():
+            own = chosen.take(pa.array(np.flatnonzero(names == label)))
+            by_label[label] = own.column("id").to_numpy(), own.column("component").to_numpy(), rows_of(own.column("unit"))
+        links = stored(known.mapInArrow(_compare(by_label, threshold), "a long, b long, cosine double, missed boolean"), "embedding-dedup")
+        seen = links.groupBy("b").agg(F.max("missed").alias("missed")).agg(F.count_if("missed"), F.count("*")).first()
+        lost, linked = lost + seen[0], linked + seen[1]
+        fresh = links.where("missed").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "cosine")
+        missed = fresh if missed is None else missed.unionByName(fresh)
+        if linked >= enough or chosen.num_rows < step:
+            break
+    return missed, lost, linked
+
+
+def _compare(by_label: dict[str, tuple], threshold: float):
+    """Links of all vectors to the chosen ones, one for each chosen vector and group in a block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, labels = [], np.array(batch.column(1).to_pylist())
-            ids, components = batch.column(0).to_numpy(), batch.column(3).to_numpy()
-            for label, (own, groups_, units) in by_label.items():
-                rows = np.flatnonzero(labels == label)
-                if len(rows):
-                    i, j = np.nonzero(rows_of(batch.column(2).take(pa.array(rows))) @ units.T >= threshold)
-                    i = rows[i]
-                    apart = components[i] != groups_[j]
-                    found += [(a, b, True) for a, b in zip(ids[i[apart]].tolist(), own[j[apart]].tolist())]
-                    found += [(int(b), int(b), False) for b in own[j[~apart & (ids[i] != own[j])]]]
-            columns = list(zip(*found)) or [[]] * 3
-            kinds = [pa.int64(), pa.int64(), pa.bool_()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["a", "b", "missed"])
-
-    links = stored(known.mapInArrow(compare, "a long, b long, missed boolean"), "embedding-dedup")
-    missed, total = links.agg(F.coalesce(F.sum(F.col("missed").cast("int")), F.lit(0)), F.count("*")).first()
-    return links.where("missed").select("a", "b"), missed, total
+            for start in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(start, BLOCK)
+                labels = np.array(part.column(1).to_pylist())
+                for label in np.unique(labels).tolist():
+                    if label not in by_label:
+                        continue
+                    own, groups, units = by_label[label]
+                    rows = part.take(pa.array(np.flatnonzero(labels == label)))
+                    ids, components = rows.column(0).to_numpy(), rows.column(3).to_numpy()
+                    cosines = rows_of(rows.column(2)) @ units.T
+                    i, j = np.nonzero(cosines >= threshold)
+                    other = ids[i] != own[j]
+                    i, j = i[other], j[other]
+                    first = one_link_each(j, components[i])
+                    i, j = i[first], j[first]
+                    columns = [ids[i], own[j], cosines[i, j], components[i] != groups[j]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "cosine", "missed"])
+
+    return run
+
+
+def all_missed_links(known: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, cosine): links between different groups from all pairs of blocks of
+    each label, one for each vector and group in a block."""
+    sizes = known.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = known.join(F.broadcast(sizes), "label").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cell = F.concat_ws(" ", F.least("own", "other"), F.greatest("own", "other"), "label")
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, components = table.column("id").to_numpy(), table.column("component").to_numpy()
+        units = rows_of(table.column("unit"))
+        cosines = units @ units.T
+        i, j = np.nonzero((cosines >= threshold) & (components[:, None] != components))
+        first = one_link_each(i, components[j])
+        i, j = i[first], j[first]
+        return pa.table({"a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j]), "cosine": cosines[i, j]})
+
+    return placed.select(cell.alias("cell"), "id", "component", "unit").groupBy("cell").applyInArrow(compare, "a long, b long, cosine double")
 
 
 def count_links(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
@@ -221,8 +289,8 @@ def near_duplicate_vectors(
     precision, is at least ``threshold``. ``component_id`` is the smallest id that
     links lead to. NULL and zero vectors, vectors with NULL or non-finite
     components and rows with a NULL label or id have no links. Vectors with equal values are
-    linked like others. The search goes on until the ``audit`` sampled vectors
-    miss at most ``1 - least_recall`` of their links.
+    linked like others. The search goes on until, of at least ``audit`` linked vectors
+    from different groups, at most ``1 - least_recall`` have a link out of their group.
     """
     ids = F.col(id_col).cast("long").alias("id")
     label = F.col(label_col).cast("string").alias("label")
@@ -234,24 +302,32 @@ def near_duplicate_vectors(
     tables = math.ceil(math.log(50) / (1 - angle / math.pi) ** planes)
     # a vector further away than twice the angle of a link lies between no two linked ones
     floor = math.cos(min(2 * angle, math.pi))
-    pairs, drawn, size = None, 0, list_size
+    pairs, drawn = None, 0
     while True:
         more = first_pairs(vectors, planes, range(drawn, drawn + tables), floor, seed)
-        pairs = stored(more if pairs is None else pairs.unionByName(more).distinct(), "embedding-dedup")
+        pairs = stored(more if pairs is None else pairs.unionByName(more).dropDuplicates(["a", "b"]), "embedding-dedup")
         drawn += tables
         while True:
-            fresh = stored(refine(vectors, pairs, size, floor), "embedding-dedup")
+            groups = stored(connected_components(pairs.where(F.col("cosine") >= threshold)), "embedding-dedup")
+            fresh = stored(refine(vectors, pairs, groups, list_size, floor), "embedding-dedup")
             pairs = pairs.unionByName(fresh)
-            links = pairs.where(F.col("cosine") >= threshold)
-            groups = stored(connected_components(links), "embedding-dedup")
-            missed, lost, total = missed_links(vectors, groups, threshold, audit, seed + drawn)
-            if lost <= (1 - least_recall) * total or size >= 8 * list_size:
+            if fresh.where(F.col("cosine") >= threshold).isEmpty():
                 break
-            size *= 2
-        if lost <= (1 - least_recall) * total:
+        known = stored(with_groups(vectors, groups), "embedding-dedup")
+        missed, lost, linked = missed_links(known, threshold, audit, seed + drawn)
+        enough = lost <= (1 - least_recall) * linked
+        # with twice the tables more rows would move than with all pairs of blocks
+        exhausted = not enough and 2 * drawn * BLOCK >= largest
+        if exhausted:
+            missed = all_missed_links(known, threshold)
+        if lost:
+            pairs = pairs.unionByName(missed)
+        if enough or exhausted:
             break
+        # vectors that lie close together need more planes to part them
+        planes, tables = min(planes + 2, 60), drawn
     if lost:
-        groups = stored(connected_components(links.select("a", "b").unionByName(missed)), "embedding-dedup")
+        groups = stored(connected_components(pairs.where(F.col("cosine") >= threshold)), "embedding-dedup")
     counts = count_links(vectors, groups, threshold)
     named = groups.join(counts, groups.node == counts.id).select("node", "component", "n_links")
     return embeddings.select(ids).join(named, F.col("id") == F.col("node"), "left").select(

@@ -136,3 +136,23 @@ def test_near_vectors_match_brute_force(spark):
         assert (found[i].n_links, found[i].component_id) == (near[k].sum() - 1, low[i])
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i, _, _ in odd)
     assert embedding_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_a_large_group_does_not_hide_missed_pairs(spark):
+    # a narrow cone: a third are near copies of one vector, and 400 pairs have a cosine of about 0.95
+    rng = np.random.default_rng(8)
+    axis = np.full(32, 2 / 32**0.5)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=-1, keepdims=True)
+
+    cone = unit(axis + unit(rng.standard_normal((3200, 32))))
+    pairs = unit(cone[:400] + 0.32 * unit(rng.standard_normal((400, 32))))
+    copies = unit(cone[-1] + 0.02 * unit(rng.standard_normal((1600, 32))))
+    vectors = np.concatenate([cone, pairs, copies])
+    table = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, label int, embedding array<double>")
+    near = vectors @ vectors.T >= 0.93
+    low = roots(range(len(vectors)), [(i, j) for i, j in zip(*(x.tolist() for x in np.nonzero(near))) if i < j])
+    found = {r.id: r.component_id for r in embedding_dedup.near_duplicate_vectors(table).collect()}
+    wrong = sum(found[i] != low[i] for i in low)
+    assert wrong <= 0.01 * 400, wrong
