@@ -43,6 +43,13 @@ ASIDE_WORDS = {
     *"comment comments respond disqus reply replies share sharing social related recommended pagination pager".split(),
     *"search toolbar complementary contentinfo skip".split(),
 }
+# parts that leave the sense of such a word: "sidebar-right" is a sidebar, "has-sidebar" is not
+NEUTRAL_WORDS = {
+    *"area bar block box body button buttons container form header inner item items left links list".split(),
+    *"bottom main page post posts primary right secondary section site text title top wrapper".split(),
+}
+# an article inside these is a reader's comment or a teaser
+REPLY_WORDS = {*"comment comments respond disqus reply replies related recommended widget widgets".split()}
 
 
 class Block(NamedTuple):
@@ -52,10 +59,26 @@ class Block(NamedTuple):
     links: bool
 
 
+def aside_words(names: str) -> set[str]:
+    """Words that mark an aside, from names that consist of such words and neutral ones."""
+    found = set()
+    for name in names.split():
+        parts = set(re.split(r"[_-]+", name)) - {""}
+        if parts <= ASIDE_WORDS | NEUTRAL_WORDS:
+            found |= parts & ASIDE_WORDS
+    return found
+
+
 def blocks(page: str | None) -> list[Block]:
-    """Text blocks of a page outside menus, forms, adverts and the like, in page order."""
+    """Text blocks of a page outside menus, forms, adverts and the like, in page order.
+
+    Names never mark the page, the article or, when most of the text is in an
+    article there, an element around it.
+    """
     found: list[Block] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    around: list[bool] = []
+    # tag, path, aside, article, and whether only the name of an element around it speaks against it
+    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
     parts: list[str] = []
     inside_link, linked, position, page = 0, True, 0, page or ""
 
@@ -63,9 +86,10 @@ def blocks(page: str | None) -> list[Block]:
         nonlocal parts, linked
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
-            _, path, aside, article = stack[-1]
-            if text and not aside:
+            _, path, aside, article, named = stack[-1]
+            if text and not aside and (article or not named):
                 found.append(Block(path, text, article, linked))
+                around.append(named)
             parts, linked = [], True
 
     for match in TOKEN.finditer(page):
@@ -90,14 +114,21 @@ def blocks(page: str | None) -> list[Block]:
                 del stack[depth:]
             continue
         names = " ".join(n.strip("\"'") for n in NAMES.findall(match[4])).lower() if match[4] else ""
-        _, path, aside, article = stack[-1]
-        words = set(re.split(r"[\s_-]+", names))
-        aside = aside or tag in ASIDES or (tag == "header" and not article) or bool(words & ASIDE_WORDS)
-        article = article or tag in ("article", "main") or "main" in names.split() and tag != "body"
-        stack.append((tag, f"{path}/{tag}{'.' + names if names else ''}"[-400:], aside, article))
+        _, path, aside, article, named = stack[-1]
+        begins = tag in ("article", "main") or "main" in names.split() and tag != "body"
+        aside = aside or tag in ASIDES or (tag == "header" and not article)
+        if names and not begins and tag not in ("html", "body") and (words := aside_words(names)):
+            aside = aside or article or bool(words & REPLY_WORDS)
+            named = True
+        stack.append((tag, f"{path}/{tag}{'.' + names if names else ''}"[-400:], aside, article or begins, named))
     parts.append(page[position:])
     linked = linked and (inside_link > 0 or not parts[-1].strip())
     end()
+    if any(around):
+        plain = [b for b, named in zip(found, around) if not named]
+        size = sum(len(b.text) for b in plain)
+        if any(b.article for b in plain) or 2 * size >= sum(len(b.text) for b in found):
+            return plain
     return found
 
 

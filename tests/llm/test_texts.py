@@ -165,3 +165,19 @@ def test_main_text_without_boilerplate(spark):
     assert found[50] == body.format(50) + "\nSecond <b>\nRead our terms"
     assert (found[60], found[61], found[62], found[63]) == ("", "", "plain < text", "open")
     assert html_text.extract_main_text(table.limit(0)).count() == 0
+
+
+def test_layout_names_do_not_hide_the_article():
+    def text(page):
+        return html_text.main_text(page, set())
+
+    story = "<p>A story of some length</p>"
+    for page in (
+        f'<body class="right-sidebar"><article>{story}</article></body>',
+        f'<body class="sidebar"><div class="content with-sidebar">{story}</div></body>',
+        f'<article class="post has-comments">{story}<div class="comment-list"><article>Nice</article></div></article>',
+        f'<div class="right-sidebar"><p>Tag</p><main class="search">{story}</main><div class="sidebar">Side</div></div>',
+        f'{story}<div id="comments"><article class="comment-body">A comment that is longer than the story</article></div>',
+        f'<div class="sidebar"><article>Teaser</article></div><article>{story}</article><div class="cookie-notice">We</div>',
+    ):
+        assert text(page) == "A story of some length", page
