@@ -1,16 +1,15 @@
-"""Main text of web pages, by deducing each site's template.
+"""Main text of web pages: the article, whole, without what surrounds it.
 
-Pages of one host are filled into a common template. Tokens that occur in the
-same pages, equally often, form an equivalence class; classes that nearly every
-page of the host has are the template, nested as their elements are. What is
-left between them are slots, and the slots of the article are the main text.
+Element names say where the article is. Pages that do not mark it are compared with
+the other pages of their host: text that nearly all of them share at the same
+place is the site's template, and the article reaches from the first text of the page's
+own to the last.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -143,10 +142,8 @@ def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints, tokens = [], []
         for text in batch.column(1).to_pylist():
             prints.append(xxhash.xxh64_intdigest((text or "").encode("utf-8", "surrogatepass")) >> 1)
-            tokens.append(list(Counter(map(text_token, blocks(text))).items()))
-        kind = pa.list_(pa.struct([("token", pa.int64()), ("times", pa.int64())]))
-        tokens = [[{"token": t, "times": n} for t, n in page] for page in tokens]
-        columns = [batch.column(0), pa.array(prints, pa.int64()), pa.array(tokens, kind)]
+            tokens.append(list({text_token(b) for b in blocks(text)}))
+        columns = [batch.column(0), pa.array(prints, pa.int64()), pa.array(tokens, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays(columns, ["host", "page", "tokens"])
 
 
@@ -154,40 +151,31 @@ def host_templates(pages: DataFrame, least_pages: int = 10, least_share: float =
     """(host, template): the text tokens of each host's template.
 
     ``pages`` has host and html. A token is a text together with the elements
-    around it, so classes nest as the page does. Its occurrence vector is
-    summed up as a hash over its pages and counts; tokens with equal vectors form
-    a class. A class belongs to the template when it occurs in ``least_share`` of
+    around it. It belongs to the template when it occurs in ``least_share`` of
     the host's pages and in at least ``least_pages``. Copies of a page count once.
     """
-    found = pages.select("host", "html").mapInArrow(
-        _page_tokens, "host string, page long, tokens array<struct<token: long, times: long>>"
-    )
+    found = pages.select("host", "html").mapInArrow(_page_tokens, "host string, page long, tokens array<long>")
     found = stored(found.dropDuplicates(["host", "page"]), "html-text")
-    vectors = (
-        found.select("host", "page", F.inline("tokens"))
-        .groupBy("host", "token")
-        .agg(F.sum(F.xxhash64("page", "times").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("support"))
-        .where(F.col("support") >= least_pages)
-    )
+    support = found.select("host", F.explode("tokens").alias("token")).groupBy("host", "token").agg(F.count("*").alias("support"))
     sizes = found.groupBy("host").agg(F.count("*").alias("n"))
-    classes = vectors.groupBy("host", "vector", "support").agg(F.collect_list("token").alias("tokens"))
     return (
-        classes.join(sizes, "host")
+        support.where(F.col("support") >= least_pages)
+        .join(sizes, "host")
         .where(F.col("support") >= least_share * F.col("n"))
         .groupBy("host")
-        .agg(F.flatten(F.collect_list("tokens")).alias("template"))
+        .agg(F.collect_list("token").alias("template"))
     )
 
 
 def main_text(page: str | None, template: set[int]) -> str:
-    """Text of the article's slots, one line per block."""
+    """Text of the article, one line per block. Template text inside it stays."""
     found = blocks(page)
-    if template:
-        found = [b for b in found if text_token(b) not in template]
     if any(b.article for b in found):
         found = [b for b in found if b.article]
     else:
         found = [b for b in found if not b.links]
+        own = [i for i, b in enumerate(found) if text_token(b) not in template] if template else range(len(found))
+        found = found[own[0] : own[-1] + 1] if own else []
     return "\n".join(b.text for b in found)
 
 

@@ -161,7 +161,7 @@ def test_main_text_without_boilerplate(spark):
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r.id: r.text for r in html_text.extract_main_text(table).collect()}
     body = "Title {0}\nFirst bold& text more {0}"
-    assert found[3] == body.format(3)  # texts that every page of the site has belong to its template
+    assert found[3] == body.format(3) + "\nSecond <b>\nRead our terms"  # all that the article holds, shared or not
     assert found[50] == body.format(50) + "\nSecond <b>\nRead our terms"
     assert (found[60], found[61], found[62], found[63]) == ("", "", "plain < text", "open")
     assert html_text.extract_main_text(table.limit(0)).count() == 0
@@ -181,3 +181,12 @@ def test_layout_names_do_not_hide_the_article():
         f'<div class="sidebar"><article>Teaser</article></div><article>{story}</article><div class="cookie-notice">We</div>',
     ):
         assert text(page) == "A story of some length", page
+
+
+def test_shared_headings_inside_the_article_stay(spark):
+    recipe = "<p>Welcome to our kitchen</p>{}<h1>Soup {}</h1><h2>Ingredients</h2><p>{} onions</p>{}<p>All rights reserved</p>"
+    rows = [(i, f"https://one.example/{i}", recipe.format("<article>", i, i, "</article>")) for i in range(12)]
+    rows += [(i, f"https://two.example/{i}", recipe.format("<div>", i, i, "</div>")) for i in range(20, 32)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for row in html_text.extract_main_text(table).collect():
+        assert row.text == f"Soup {row.id}\nIngredients\n{row.id} onions"
