@@ -14,38 +14,57 @@ from rentlens.llm.common import stored, table
 from rentlens.llm.queries import tokenizer_file
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that no two rows share, in the order of ``doc_id``.
+
+    It is the doc_id itself if every row has one of its own. Otherwise rows are
+    numbered, those without an id last, and stored, so that their numbers stay.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    # the place parts rows that share an id, however many they are
+    ordered = docs.withColumn("place", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "place")
+    return stored(ordered.select(*docs.columns, F.monotonically_increasing_id().alias("row_key")), "corpus-keys")
+
+
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in ``gone``."""
-    gone = gone.select(F.col("id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    """``docs`` without the rows whose key is in ``gone``, and without the keys."""
+    gone = gone.select(F.col("id").alias("gone_key"))
+    return docs.join(gone, docs["row_key"] == gone["gone_key"], "left_anti").drop("row_key")
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that trusted text makes improbable."""
-    return _without(docs, quality.quality_scores(docs, table(spark, folder, "labels")).where("NOT kept"))
+    docs = _keyed(docs)
+    labels = table(spark, folder, "labels").join(docs.select("doc_id", "row_key"), "doc_id").select("row_key", "quality")
+    return _without(docs, quality.quality_scores(docs, labels, id_col="row_key").where("NOT kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts, the one with the smallest id."""
-    return _without(docs, exact_dedup.exact_duplicates(docs, keep="smallest").where("NOT kept"))
+    docs = _keyed(docs)
+    return _without(docs, exact_dedup.exact_duplicates(docs, id_col="row_key", keep="smallest").where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, simhash.near_duplicates(docs, shingle=3, max_bits=3).where("id != component_id"))
+    docs = _keyed(docs)
+    found = simhash.near_duplicates(docs, id_col="row_key", shingle=3, max_bits=3)
+    return _without(docs, found.where("id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document has. Documents that
     lose nothing keep their text as it is; those that lose everything go."""
-    left = substring_dedup.remove_repeated_passages(docs, window=50).where("n_removed > 0")
-    left = left.select(F.col("id").alias("cut_id"), F.col("kept_text").alias("cut_text"))
+    columns, docs = docs.columns, _keyed(docs)
+    left = substring_dedup.remove_repeated_passages(docs, window=50, id_col="row_key").where("n_removed > 0")
+    left = left.select(F.col("id").alias("cut_key"), F.col("kept_text").alias("cut_text"))
     text = F.coalesce("cut_text", "text")
     return (
-        docs.join(left, docs["doc_id"] == left["cut_id"], "left")
+        docs.join(left, docs["row_key"] == left["cut_key"], "left")
         .where("cut_text IS NULL OR cut_text != ''")
         .withColumns({"text": text, "n_chars": F.coalesce(F.length("cut_text").cast("long"), "n_chars")})
-        .select(*docs.columns)
+        .select(*columns)
     )
 
 

@@ -19,6 +19,7 @@ def folder(spark, docs, tmp_path_factory):
     passage = " ".join(f"shared{i}" for i in range(60))
     # a language without trusted text, so that quality rejects none of these
     rows = [(400, f"first {passage} end"), (401, f"other words before {passage} and after"), (402, "same"), (403, "SAME")]
+    rows += [(None, "nothing names this row")]
     shared = spark.createDataFrame([(*r, "xx") for r in rows], "doc_id long, text string, lang string")
     table = docs.unionByName(prose).unionByName(shared, allowMissingColumns=True).selectExpr("*", "cast(length(text) as long) n_chars")
     table.write.parquet(f"{path}/documents.parquet")
@@ -47,3 +48,26 @@ def test_packed_windows_hold_all_that_was_kept(spark, folder):
     own = pieces.dropna(subset=["id"]).groupby("id")
     assert (own.length.sum() == own.doc_tokens.first()).all()
     assert pieces.groupby("sequence_id").length.sum().max() <= 2048 and 401 in own.groups
+
+
+def test_rows_with_repeated_or_missing_ids_are_decided_one_by_one(spark, tmp_path):
+    passage = " ".join(f"shared{i}" for i in range(60))
+    rows = [(1, "loaded twice"), (1, "loaded twice"), (None, "loaded twice"), (2, "LOADED twice"), (2, "another text under this id")]
+    ends = [" ".join(f"{name}{i}" for i in range(90)) for name in "abcd"]
+    rows += [(i, f"{passage} {end}") for i, end in zip((3, 4, 4, None), ends)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' lang", "length(text) + 0L n_chars").repartition(3)
+    found = docs
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_passages):
+        found = corpus_pipeline.stored(stage(spark, found, str(tmp_path)), "test-keys")
+    kept = [(1, "loaded twice"), (2, "another text under this id"), (3, f"{passage} {ends[0]}")]
+    kept += zip((4, 4, None), ends[1:])
+    assert sorted(((r.doc_id, r.text) for r in found.collect()), key=str) == sorted(kept, key=str)
+
+    # made-up prose and made-up noise; the noise has no id, or that of a clean text
+    clean = [(i, f"the {'cat' if i % 3 else 'dog'} sat on the {'mat' if i % 2 else 'rug'} and slept {i}") for i in range(300)]
+    noise = [(None, "#$% QZX ~~ ||| 0xF %%% @@@"), (7, "#$% QZX ~~ ||| 0xF @@@ %%%")]
+    docs = spark.createDataFrame(clean + noise, "doc_id long, text string").selectExpr("*", "'en' lang")
+    labels = spark.range(300).where("id != 7").selectExpr("id doc_id", "1 quality")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    left = [r.doc_id for r in corpus_pipeline.reject_low_quality(spark, docs, str(tmp_path)).collect()]
+    assert None not in left and left.count(7) == 1
