@@ -156,3 +156,10 @@ def test_a_large_group_does_not_hide_missed_pairs(spark):
     found = {r.id: r.component_id for r in embedding_dedup.near_duplicate_vectors(table).collect()}
     wrong = sum(found[i] != low[i] for i in low)
     assert wrong <= 0.01 * 400, wrong
+
+
+def test_copies_leave_room_for_neighbours_outside_the_group(spark):
+    pairs = [(0, i, 0.99) for i in range(1, 11)] + [(0, 20, 0.9), (0, 21, 0.8)]
+    groups = spark.createDataFrame([(i, 0) for i in range(11)], "node long, component long")
+    lists = embedding_dedup.nearest(spark.createDataFrame(pairs, "a long, b long, cosine double"), groups, 6).where("node = 0")
+    assert sorted(r.near for r in lists.collect()) == [1, 2, 3, 4, 5, 6, 20, 21]
