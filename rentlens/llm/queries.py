@@ -17,8 +17,10 @@ from rentlens.llm import (
     html_text,
     packing,
     quality,
+    ranked_search,
     simhash,
     substring_dedup,
+    token_alignment,
     toxicity,
     warc,
 )
@@ -116,3 +118,31 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     found = html_text.extract_main_text(table(spark, folder, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that each benchmark item's words lead to first."""
+    found = ranked_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document, with a
+    digest of the groups between their shared cuts."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = token_alignment.align_tokenizers(
+        table(spark, folder, "documents"),
+        tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+        groups=digest,
+    )
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.col("n_first").alias("n_a"),
+        F.col("n_second").alias("n_b"),
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.col("groups").alias("groups_sha256"),
+    )
