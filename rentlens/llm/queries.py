@@ -17,6 +17,7 @@ from rentlens.llm import (
     html_text,
     packing,
     quality,
+    quality_rules,
     ranked_search,
     simhash,
     substring_dedup,
@@ -146,3 +147,11 @@ def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "count_sum",
         F.col("groups").alias("groups_sha256"),
     )
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed quality rules for every document, and whether its words are those of trusted text."""
+    found = quality_rules.quality_rules(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
+    )
