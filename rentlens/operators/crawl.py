@@ -151,3 +151,36 @@ def crawl_progress(districts: DataFrame, url_states: DataFrame) -> DataFrame:
         (F.col("n_pages") - fetched).cast("bigint").alias("pending"),
         F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
     )
+
+
+def fetch_as_of(listings_raw: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each listing with the good fetch of its page that was current when it was scraped.
+
+    Moments and fetches are lined up per URL and day, so that a URL fetched very often is
+    spread over many tasks. What was current when a day began is carried into it. Listings
+    themselves only take part in the last join."""
+    day = F.floor(F.unix_micros("at") / F.lit(86_400_000_000)).alias("day")
+    fetches = responses.where("status = 200").select("url", "attempt", F.col("fetched_at").alias("at")).distinct()
+    moments = listings_raw.select(F.col("source_url").alias("url"), F.col("crawled_at").alias("at")).distinct()
+    fetch = F.struct("at", "attempt")
+    events = fetches.select("url", "at", "attempt", day, fetch.alias("fetch")).unionByName(
+        moments.select("url", "at", day), allowMissingColumns=True
+    )
+    earlier_days = Window.partitionBy("url").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        events.groupBy("url", "day")
+        .agg(F.max("fetch").alias("latest"))
+        .select("url", "day", F.last("latest", ignorenulls=True).over(earlier_days).alias("fetch"))
+        .where("fetch IS NOT NULL")
+        .select("url", "fetch.at", "fetch.attempt", "day", "fetch")
+    )
+    # at the same time a fetch comes before the moment, and the highest attempt last
+    so_far = Window.partitionBy("url", "day").orderBy("at", F.col("fetch").isNull(), "attempt")
+    current = events.unionByName(carried).withColumn(
+        "current", F.last("fetch", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    current = current.where("fetch IS NULL").select(
+        F.col("url").alias("source_url"), F.col("at").alias("crawled_at"), "current.attempt", F.col("current.at").alias("fetched_at")
+    )
+    columns = ["addr", "area", "price", "profile", "source_url", "item_pos", "crawled_at"]
+    return listings_raw.join(current, ["source_url", "crawled_at"], "left").select(*columns, "attempt", "fetched_at")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rentlens.functions.address import clean_address as clean_address_col
 from rentlens.functions.price import parse_price
 from rentlens.functions.text import decode_body as decode_body_col
-from rentlens.operators import audit, cleaning, crawl, extract, report, stats
+from rentlens.operators import audit, cleaning, crawl, extract, history, names, report, stats, trends
 from rentlens.plans import ingest
 from rentlens.session import run_dir
 from rentlens.sources import tables
@@ -146,6 +146,50 @@ def price_histogram_by_district(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+# --- rents over time ------------------------------------------------------------
+
+
+def rent_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.rent_cube(tables.listings_raw(spark, tables_dir), tables.districts(spark, tables_dir))
+
+
+def price_drift_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.price_drift_alerts(tables.listings_raw(spark, tables_dir), tables.districts(spark, tables_dir))
+
+
+def rent_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.rent_index(tables.listings_raw(spark, tables_dir), tables.districts(spark, tables_dir))
+
+
+def rent_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rent quartiles of every span of months, from daily summaries stored first."""
+    daily = trends.store_daily_sketches(spark, tables.listings_raw(spark, tables_dir), run_dir(spark, "rent_sketches"))
+    return trends.rents_of_spans(daily, tables.districts(spark, tables_dir))
+
+
+# --- listings over time -----------------------------------------------------------
+
+
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which listings were on offer from when to when, after one run per month."""
+    return history.listing_history(spark, tables.listings_raw(spark, tables_dir), run_dir(spark, "listing_history"))
+
+
+def listing_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listings = tables.listings_raw(spark, tables_dir)
+    stays = history.listing_history(spark, listings, run_dir(spark, "listing_lifetimes"))
+    runs = listings.select("profile", stats.utc_month("crawled_at").alias("month")).distinct()
+    return history.listing_lifetimes(stays, runs, tables.districts(spark, tables_dir))
+
+
+def listing_page_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crawl.fetch_as_of(tables.listings_raw(spark, tables_dir), tables.responses(spark, tables_dir))
+
+
+def estate_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return names.estate_name_matches(tables.listings_raw(spark, tables_dir))
+
+
 # --- report tables -----------------------------------------------------------
 
 

@@ -46,11 +46,16 @@ def new_version(folder: str) -> str:
     return os.path.join(folder, f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match ``pattern`` and were written to the end, sorted by path."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    system = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getParent().toString() for entry in system.globStatus(where))
+
+
 def latest_version(spark: SparkSession, folder: str) -> str:
     """The newest complete version in ``folder``."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "version=*", "_SUCCESS"))
-    system = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [entry.getPath().getParent().toString() for entry in system.globStatus(where)]
+    found = complete_folders(spark, os.path.join(folder, "version=*"))
     if not found:
         raise FileNotFoundError(f"{folder} holds no complete version")
-    return max(found)
+    return found[-1]
