@@ -106,15 +106,15 @@ def district_coverage(checked: DataFrame, districts: DataFrame) -> DataFrame:
 def csv_file_audit(files: DataFrame) -> DataFrame:
     """Per file: BOM, records after the header, header repeats, NULL prices and valid prices.
 
-    ``files`` has one row per file with its records in order, the header first
+    ``files`` has the files' records with their headers, in one or more rows per file
     (see ``rentlens.sources.csv_files.parse_files``)."""
-    header, price = F.get("records", F.lit(0)), F.get("record", F.lit(2))
-    rows = files.select("path", "bom", header.alias("header"), F.posexplode_outer("records").alias("n", "record"))
-    later = F.col("n") > 0
+    price = F.get("record", F.lit(2))
+    rows = files.select("path", "bom", "header", F.explode_outer("records").alias("record"))
+    found = F.col("record").isNotNull()
     return rows.groupBy("path").agg(
         F.bool_or("bom").alias("bom"),
-        F.count_if(later).alias("records"),
-        F.count_if(later & (F.col("record") == F.col("header"))).alias("header_repeats"),
-        F.count_if(later & price.isNull()).alias("null_price"),
-        F.count_if(later & is_valid_price(parse_price(price))).alias("valid_price"),
+        F.count_if(found).alias("records"),
+        F.count_if(found & (F.col("record") == F.col("header"))).alias("header_repeats"),
+        F.count_if(found & price.isNull()).alias("null_price"),
+        F.count_if(found & is_valid_price(parse_price(price))).alias("valid_price"),
     )

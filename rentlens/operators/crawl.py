@@ -47,15 +47,14 @@ def ok_urls(responses: DataFrame) -> DataFrame:
 def first_ok(responses: DataFrame, cols=("body",), profile: str | None = None) -> DataFrame:
     """Per URL, the status-200 row with the lowest attempt: (url, attempt, *cols).
 
-    ``min_by`` over a struct aggregates partially on the map side, so each
-    task ships at most one body per URL however often it was re-fetched."""
+    The lowest attempts are found without the page bodies, which then are looked up by
+    URL and attempt. Bodies are thus never sorted, and those of a URL
+    fetched without end are spread over many tasks. Copies of a row collapse."""
     ok = responses.where(F.col("status") == 200)
     if profile is not None:
         ok = ok.where(F.col("profile") == profile)
-    picked = ok.groupBy("url").agg(
-        F.min_by(F.struct("attempt", *cols), "attempt").alias("r")
-    )
-    return picked.select("url", *[F.col(f"r.{c}").alias(c) for c in ("attempt", *cols)])
+    lowest = ok.groupBy("url").agg(F.min("attempt").alias("attempt"))
+    return ok.select("url", "attempt", *cols).join(lowest.hint("shuffle_hash"), ["url", "attempt"]).distinct()
 
 
 def first_ok_response(responses: DataFrame) -> DataFrame:
@@ -133,6 +132,26 @@ def refetched_pages(responses: DataFrame) -> DataFrame:
     return per.where(F.col("ok_fetches") >= 2)
 
 
+def crawl_sessions(responses: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Bursts of fetching per site: a session ends when nothing is fetched for ``gap_minutes``.
+
+    Fetches are first summed up per minute, so a site that is crawled all the time
+    brings one row a minute to the step that looks for gaps."""
+    attempts = responses.select("profile", "url", "attempt", "status", "fetched_at").dropDuplicates(["url", "attempt"])
+    minutes = attempts.groupBy("profile", F.floor(F.unix_micros("fetched_at") / F.lit(60_000_000)).alias("minute")).agg(
+        F.min("fetched_at").alias("first"),
+        F.max("fetched_at").alias("last"),
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(F.col("status") == 200).alias("ok"),
+    )
+    order = Window.partitionBy("profile").orderBy("minute")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) > gap_minutes * 60_000_000
+    numbered = minutes.withColumn("begins", F.coalesce(gap, F.lit(True)).cast("int")).withColumn("session", F.sum("begins").over(order))
+    return numbered.groupBy("profile", F.col("session").cast("int").alias("session")).agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("fetches").alias("fetches"), F.sum("ok").alias("ok")
+    )
+
+
 def crawl_progress(districts: DataFrame, url_states: DataFrame) -> DataFrame:
     """Per configured district: pages fetched and pending, and attempts made.
     ``url_states`` has (url, attempts, ok), one row per URL."""

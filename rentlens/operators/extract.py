@@ -20,6 +20,8 @@ from rentlens.operators.html_parse import parse_pages
 PAGE_COLUMNS = ("profile", "slug", "page_no", "charset", "body")
 # The text node of a card that holds its address (0-based: the sixth).
 CARD_ADDR_NODE = 5
+# A card's text node with the flat's size in square metres.
+CARD_SIZE = r"^[ \t-\r]*([0-9]+(?:\.[0-9]+)?)㎡[ \t-\r]*\z"
 
 
 def first_ok_pages(responses: DataFrame, profile: str | None = None) -> DataFrame:
@@ -76,16 +78,19 @@ def select_class(facts: DataFrame) -> DataFrame:
 
 def card_items(facts: DataFrame) -> DataFrame:
     """Every card of every decodable card page, before quarantine:
-    (url, item_pos, addr, price) with the address cleaned."""
+    (url, slug, item_pos, addr, price, size) with the address cleaned. ``size`` is the
+    number in the first text node that is one of square metres, or NULL."""
     cards = facts.where(F.col("html_ok") & (F.col("profile") == "card")).select(
         "url", "slug", F.posexplode("cards").alias("item_pos", "card")
     )
+    size_node = F.get(F.filter("card.nodes", lambda node: node.rlike(CARD_SIZE)), F.lit(0))
     return cards.select(
         "url",
         "slug",
         F.col("item_pos").cast("int"),
         clean_address(F.get(F.col("card.nodes"), CARD_ADDR_NODE)).alias("addr"),
         F.col("card.price").alias("price"),
+        F.regexp_extract(size_node, CARD_SIZE, 1).try_cast("double").alias("size"),
     )
 
 
@@ -132,11 +137,9 @@ def zip_listing_fields(checked: DataFrame) -> DataFrame:
     )
 
 
-def card_listings(checked: DataFrame, districts: DataFrame) -> DataFrame:
+def card_listings(checked: DataFrame, districts: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Accepted card pages to listing rows tagged with the district of their
-    slug: (url, item_pos, addr, area, price)."""
+    slug: (url, item_pos, addr, area, price), and ``more`` columns of ``card_items``."""
     items = card_items(checked.where(F.col("accepted") & (F.col("profile") == "card")))
     conf = of_profile(districts, "card").select("slug", "area")
-    return items.join(conf, "slug", "left").select(
-        "url", "item_pos", "addr", "area", "price"
-    )
+    return items.join(conf, "slug", "left").select("url", "item_pos", "addr", "area", "price", *more)

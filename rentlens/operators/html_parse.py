@@ -198,11 +198,11 @@ def list_facts(root: _Element, addr_cls: str, price_cls: str):
                             addrs.append({"addr": s, "sub": None, "has_sub": False})
                     elif count == 2:
                         areas.append(sole_text(node))
-                    elif count == 4 and addrs and addrs[-1]["addr"] is not None:
-                        addrs[-1]["sub"] = sole_text(node)
-                        addrs[-1]["has_sub"] = True
                     elif count == 4:
-                        stray_sub = True
+                        stray_sub = stray_sub or not addrs or addrs[-1]["addr"] is None
+                        if addrs:
+                            addrs[-1]["sub"] = sole_text(node)
+                            addrs[-1]["has_sub"] = True
         if has_class_token(el, price_cls):
             b = next((d for d in iter_elements(el) if d.tag == "b"), None)
             prices.append({"price": None if b is None else sole_text(b), "has_b": b is not None})

@@ -253,3 +253,20 @@ def estate_price_changes(listings_raw: DataFrame, districts: DataFrame) -> DataF
             "profile", "pos", "area", "addr", "month", "median_price", "previous_month", "previous_median", "change"
         )
     )
+
+
+def rent_rates(listings: DataFrame, districts: DataFrame, profile: str = "card") -> DataFrame:
+    """Rent per square metre of every configured district of ``profile``, over its listings
+    (area, price, size) with a valid price and a size above 0."""
+    sized = filter_price_range(listings.where("size > 0").select("area", "price", "size"))
+    rates = sized.select("area", (F.col("price") / F.col("size")).alias("rate")).groupBy("area").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.min("rate").alias("min_rate"),
+        F.max("rate").alias("max_rate"),
+        F.avg("rate").alias("mean_rate"),
+        quantile("rate").alias("median_rate"),
+    )
+    found = of_profile(districts, profile).select("pos", "area").join(rates, "area", "left")
+    return found.withColumn("listings", F.coalesce("listings", F.lit(0)).cast("bigint")).select(
+        "pos", "area", "listings", "min_rate", "max_rate", "mean_rate", "median_rate"
+    )

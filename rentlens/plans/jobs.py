@@ -255,6 +255,10 @@ def attempts_to_success(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.attempts_to_success(tables.responses(spark, tables_dir))
 
 
+def crawl_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crawl.crawl_sessions(tables.responses(spark, tables_dir))
+
+
 def refetched_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.refetched_pages(tables.responses(spark, tables_dir))
 
@@ -306,8 +310,10 @@ def compose_address(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zip_listing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = extract.quarantine(extract.page_facts(tables.responses(spark, tables_dir), "list"))
-    return extract.zip_listing_fields(checked)
+    """Listings of every page whose fields can be paired, also where a sub-area has no
+    address text to belong to, for which ingest rejects the page."""
+    pages = extract.page_facts(tables.responses(spark, tables_dir), "list").withColumn("stray_sub", F.lit(False))
+    return extract.zip_listing_fields(extract.quarantine(pages))
 
 
 def quarantine_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,6 +365,13 @@ def rent_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.stack_series(report.chart_series(summary))
 
 
+def rent_per_square_metre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card pages to the rent per square metre of each configured card district."""
+    districts = tables.districts(spark, tables_dir)
+    checked = extract.quarantine(extract.page_facts(tables.responses(spark, tables_dir), "card"))
+    return stats.rent_rates(extract.card_listings(checked, districts, more=("size",)), districts)
+
+
 def rent_report_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List pages to the stacked chart series, districts read from the pages."""
     checked = extract.quarantine(extract.page_facts(tables.responses(spark, tables_dir), "list"))

@@ -28,7 +28,10 @@ ship_by_value(__name__)
 # Every column is text; the price rules parse it later.
 LISTING_CSV_SCHEMA = "addr string, area string, price string"
 # One field, quoted (inner quotes doubled) or plain, and what ends it.
-_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)"|([^,\n]*?))(,|\r?\n|\Z)')
+_FIELD = re.compile(rb'(?:"((?:[^"]++|"")*+)"|([^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+))(,|\r?\n|\Z)')
+# A row of parsed records ends after this many records, or bytes of the file.
+SLICE_RECORDS = 10_000
+SLICE_BYTES = 4_000_000
 # Rows per written part file; each part is parsed by one task when read back.
 MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -69,45 +72,54 @@ def read_listing_csv(spark: SparkSession, paths, root: str | None = None) -> Dat
     return df.select(_relative_path(root).alias("path"), "addr", "area", "price")
 
 
-def _records(text: str) -> list[list[str | None]]:
-    """The records of a CSV text, an empty field as None. Blank lines are no records."""
-    records, record, at = [], [], 0
-    while at < len(text) or record:
-        field = _FIELD.match(text, at)
+def _records(content: pa.Buffer | bytes) -> Iterator[tuple[list[str | None], int]]:
+    """Each record of a UTF-8 CSV file and where it ends, an empty field as None. Blank lines are no records."""
+    record, at, size = [], 0, len(content)
+    if bytes(content[:3]) == codecs.BOM_UTF8:
+        at = 3
+    while at < size or record:
+        field = _FIELD.match(content, at)
         quoted, plain, end = field.groups()
-        record.append((plain if quoted is None else quoted.replace('""', '"')) or None)
+        text = plain if quoted is None else quoted.replace(b'""', b'"')
+        record.append(text.decode("utf-8", "replace") or None)
         at = field.end()
-        if end != ",":
+        if end != b",":
             if record != [None] or quoted is not None:
-                records.append(record)
+                yield record, at
             record = []
-    return records
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def row(path: pa.Array, bom: bool, header: list | None, records: list) -> pa.RecordBatch:
+        values = [pa.array([bom]), pa.array([header], pa.list_(pa.string())), pa.array([records], pa.list_(pa.list_(pa.string())))]
+        return pa.RecordBatch.from_arrays([path, *values], ["path", "bom", "header", "records"])
+
     for batch in batches:
         for n in range(batch.num_rows):
-            content = batch.column(1)[n].as_py() or b""
-            bom = content.startswith(codecs.BOM_UTF8)
-            records = _records(content.decode("utf-8-sig", "replace"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(n, 1), pa.array([bom]), pa.array([records], pa.list_(pa.list_(pa.string())))],
-                ["path", "bom", "records"],
-            )
+            path, content = batch.column(0).slice(n, 1), batch.column(1)[n].as_buffer() or b""
+            bom, found = bytes(content[:3]) == codecs.BOM_UTF8, _records(content)
+            header, start = next(found, (None, 0))
+            records = []
+            for record, end in found:
+                records.append(record)
+                if len(records) == SLICE_RECORDS or end - start > SLICE_BYTES:
+                    yield row(path, bom, header, records)
+                    records, start = [], end
+            yield row(path, bom, header, records)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """(path, bom, records) of CSV files given as (path, content) rows, the
-    shape of Spark's ``binaryFile`` source. ``records`` starts with the header."""
-    return files.select("path", "content").mapInArrow(_parse, "path string, bom boolean, records array<array<string>>")
+    """(path, bom, header, records) of CSV files given as (path, content) rows, the
+    shape of Spark's ``binaryFile`` source. A long file gives several rows, each with some
+    of the records and the header, so that memory does not grow with the file."""
+    schema = "path string, bom boolean, header array<string>, records array<array<string>>"
+    return files.select("path", "content").mapInArrow(_parse, schema)
 
 
 def listings_of_files(files: DataFrame) -> DataFrame:
     """(path, addr, area, price): every record after the header of files given
     as (path, content) rows. The header's names tell which field is which."""
-    parsed = parse_files(files).select(
-        "path", F.get("records", F.lit(0)).alias("header"), F.explode(F.slice("records", 2, 2**31 - 1)).alias("record")
-    )
+    parsed = parse_files(files).select("path", "header", F.explode("records").alias("record"))
 
     def field(*names: str):
         places = [F.array_position("header", name) for name in names]

@@ -5,8 +5,10 @@ All markup, addresses and URLs here are made up for the tests."""
 
 from pyspark.sql import functions as F
 
-from rentlens.operators import extract
+from rentlens.operators import crawl, extract, stats
 from rentlens.operators.html_parse import parse_pages
+from rentlens.sources import tables
+from rentlens.sources.tables import DISTRICTS_SCHEMA
 
 CARD_OK = (
     '<div class="lp_wrap"><div><div>a<br>b<br>c<br>d<br>e<br>: [Estate 7] </div></div>'
@@ -72,6 +74,37 @@ def test_unclosed_b_in_ad_block_does_not_swallow_listings(spark):
     assert [(r.addr, r.price) for r in rows] == [("Estate 7-N", "1500")]
 
 
+def test_address_without_text_keeps_its_sub_area(spark):
+    """Its page still pairs prices with addresses; only the quarantine rules turn it down."""
+    page = LIST_ROW.format(sub="N", price="1500").replace("Estate 7", "<u><i>a</i><i>b</i></u>")
+    facts = parse_pages(pages_df(spark, [page], "list"))
+    assert [tuple(r)[1:] for r in extract.list_locations(facts).collect()] == [(0, None, "North", "N", True)]
+    assert not extract.quarantine(facts).first().accepted
+    paired = extract.zip_listing_fields(extract.quarantine(facts.withColumn("stray_sub", F.lit(False))))
+    assert [(r.addr, r.area, r.price) for r in paired.collect()] == [(None, "North", "1500")]
+
+
+def test_rent_per_square_metre(spark):
+    def card(size, price):
+        nodes = f"a<br>{size}<br>c<br>9㎡<br>e<br>: [Estate]"
+        return f'<div class="lp_wrap"><div><div>{nodes}</div></div><div><p><span>{price}</span></p></div></div>'
+
+    cards = [(" 50㎡ ", "1000"), ("0㎡", "1000"), ("x50㎡", "900"), ("12.5㎡", "500.9"), ("40㎡", "面议"), ("50.㎡", "1800"), ("25㎡", "1000")]
+    districts = spark.createDataFrame([("card", 0, "s", "East", 1), ("card", 1, "t", "West", 1)], DISTRICTS_SCHEMA)
+    pages = checked(spark, ["".join(card(*c) for c in cards)], "card")
+    found = stats.rent_rates(extract.card_listings(pages, districts, more=("size",)), districts).orderBy("pos").collect()
+    # rates 20, 100, 40, 200 and 40: where the first node is no size, the next one of square metres counts
+    assert tuple(found[0]) == (0, "East", 5, 20.0, 200.0, 80.0, 40.0)
+    assert tuple(found[1]) == (1, "West", 0, None, None, None, None)
+
+
+def test_bodies_are_looked_up_without_sorting(spark, sf001):
+    df = crawl.first_ok_response(tables.responses(spark, sf001))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "Sort [" not in plan
+
+
 def test_bad_bytes_reject_page(spark):
     df = pages_df(spark, [CARD_OK], "card").withColumn("body", F.concat("body", F.unhex(F.lit("FF"))))
     c = extract.quarantine(parse_pages(df)).collect()
