@@ -10,6 +10,7 @@ checked exactly.
 from __future__ import annotations
 
 import math
+import os
 import re
 import unicodedata
 
@@ -70,16 +71,20 @@ def _similar_forms(forms: DataFrame, threshold: float) -> DataFrame:
     return pairs.select(*group, "form_a", "form_b", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
 
 
-def estate_name_matches(listings_raw: DataFrame, threshold: float = 0.8) -> DataFrame:
+def estate_name_matches(listings_raw: DataFrame, out_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of different addresses of one site and district whose pieces overlap by
-    ``threshold`` or more: (profile, area, addr_a, addr_b, similarity)."""
+    ``threshold`` or more: (profile, area, addr_a, addr_b, similarity).
+
+    The distinct addresses are stored with their pieces in ``out_dir``, as several steps read them."""
     group = ["profile", "area"]
     addresses = listings_raw.where("area IS NOT NULL AND addr IS NOT NULL").select(*group, "addr").distinct()
     form = F.pandas_udf(_forms, "form string, pieces array<string>")
     # the digest stands for the form, which may be very long
-    formed = addresses.withColumn("f", form("addr")).where("f.form != ''").select(
-        *group, "addr", F.sha2("f.form", 256).alias("form_id"), "f.pieces"
-    )
+    formed = addresses.select(*group, "addr", form("addr").alias("f"))
+    formed = formed.select(*group, "addr", F.sha2("f.form", 256).alias("form_id"), "f.pieces", (F.col("f.form") == "").alias("blank"))
+    path = os.path.join(out_dir, "addresses")
+    formed.write.parquet(path)
+    formed = listings_raw.sparkSession.read.schema(formed.schema).parquet(path).where("NOT blank")
     forms = formed.groupBy(*group, "form_id").agg(F.first("pieces").alias("pieces"))
     same = forms.select(*group, F.col("form_id").alias("form_a"), F.col("form_id").alias("form_b"), F.lit(1.0).alias("similarity"))
     pairs = _similar_forms(forms, threshold).unionByName(same)

@@ -187,7 +187,7 @@ def listing_page_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def estate_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return names.estate_name_matches(tables.listings_raw(spark, tables_dir))
+    return names.estate_name_matches(tables.listings_raw(spark, tables_dir), run_dir(spark, "estate_name_matches"))
 
 
 # --- report tables -----------------------------------------------------------

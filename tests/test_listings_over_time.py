@@ -24,7 +24,7 @@ def plain_pieces(text):
     return {form[i : i + 2] for i in range(len(form) - 1)} or ({form} - {""})
 
 
-def test_name_matches_are_those_of_all_pairs(spark):
+def test_name_matches_are_those_of_all_pairs(spark, tmp_path):
     rng = np.random.default_rng(11)
     day = dt.datetime(2026, 3, 1)
     odd = ["Sunny Court", "ＳＵＮＮＹ　ＣＯＵＲＴ", "sunny\tcourt ", "STRASSE 1", "Straße 1", "", " ", "a", "A", "a\x1cb", "ab", "aaaa", "aaa", None]
@@ -43,7 +43,7 @@ def test_name_matches_are_those_of_all_pairs(spark):
         for (a, x), (b, y) in itertools.combinations([(a, p) for a, p in sets if p], 2):
             if 5 * len(x & y) >= 4 * len(x | y):
                 expected.append((profile, area, a, b, len(x & y) / len(x | y)))
-    found = [tuple(r) for r in names.estate_name_matches(listings(spark, rows)).collect()]
+    found = [tuple(r) for r in names.estate_name_matches(listings(spark, rows), str(tmp_path)).collect()]
     assert sorted(found) == sorted(expected) and len(found) > 100
 
 
@@ -92,7 +92,8 @@ def test_history_follows_runs_of_each_site(spark, tmp_path):
 def test_tables_without_listings(spark, tmp_path):
     none = listings(spark, [])
     districts = spark.createDataFrame([("card", 0, "e", "东区", 1)], DISTRICTS_SCHEMA)
-    assert names.estate_name_matches(none).isEmpty() and history.listing_history(spark, none, str(tmp_path)).isEmpty()
+    assert names.estate_name_matches(none, str(tmp_path / "n")).isEmpty()
+    assert history.listing_history(spark, none, str(tmp_path / "h")).isEmpty()
     for job in (trends.rent_cube, trends.rent_index, trends.price_drift_alerts):
         assert job(none, districts).isEmpty()
 
