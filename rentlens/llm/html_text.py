@@ -20,12 +20,17 @@ from pyspark.sql import DataFrame, functions as F
 from rentlens._shipping import ship_by_value
 from rentlens.llm.common import stored
 
+# Comments; drawings closed at once; elements whose text is never shown, up to their end tag
+# or, where browsers read on so too, to the end of the page; other tags.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select|button|object|math)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(script|style|textarea|title|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(noscript|template|svg|select|button|object)(?=[\s/>]).*?</\2\s*>"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+CASE_CHANGE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 # elements that hold other blocks, and those that only begin a new block
 CONTAINERS = {
@@ -39,16 +44,17 @@ ASIDE_WORDS = {
     *"ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner".split(),
     *"nav navbar navigation menu breadcrumb breadcrumbs sidebar side aside widget widgets footer masthead".split(),
     *"cookie cookies consent notice notification alert popup modal overlay newsletter subscribe subscription signup login".split(),
-    *"comment comments respond disqus reply replies share sharing social related recommended pagination pager".split(),
+    *"comment comments commentlist respond disqus reply replies share sharing social related recommended pagination pager".split(),
     *"search toolbar complementary contentinfo skip".split(),
 }
 # parts that leave the sense of such a word: "sidebar-right" is a sidebar, "has-sidebar" is not
 NEUTRAL_WORDS = {
     *"area bar block box body button buttons container form header inner item items left links list".split(),
     *"bottom main page post posts primary right secondary section site text title top wrapper".split(),
+    *"article google info law slot unit user".split(),
 }
 # an article inside these is a reader's comment or a teaser
-REPLY_WORDS = {*"comment comments respond disqus reply replies related recommended widget widgets".split()}
+REPLY_WORDS = {*"comment comments commentlist respond disqus reply replies related recommended widget widgets".split()}
 
 
 class Block(NamedTuple):
@@ -62,7 +68,7 @@ def aside_words(names: str) -> set[str]:
     """Words that mark an aside, from names that consist of such words and neutral ones."""
     found = set()
     for name in names.split():
-        parts = set(re.split(r"[_-]+", name)) - {""}
+        parts = {part for part in re.split(r"[_-]+", name) if part and not part.isdigit()}
         if parts <= ASIDE_WORDS | NEUTRAL_WORDS:
             found |= parts & ASIDE_WORDS
     return found
@@ -97,7 +103,7 @@ def blocks(page: str | None) -> list[Block]:
             parts.append(piece)
             linked = linked and (inside_link > 0 or piece.isspace())
         position = match.end()
-        closing, tag = match[2], (match[3] or "").lower()
+        closing, tag = match[3], (match[4] or "").lower()
         if tag == "a":
             inside_link = 0 if closing else 1
         if tag in SPACES:
@@ -112,7 +118,8 @@ def blocks(page: str | None) -> list[Block]:
             if depth:
                 del stack[depth:]
             continue
-        names = " ".join(n.strip("\"'") for n in NAMES.findall(match[4])).lower() if match[4] else ""
+        names = " ".join(n.strip("\"'") for n in NAMES.findall(match[5])) if match[5] else ""
+        names = CASE_CHANGE.sub("-", names).lower()
         _, path, aside, article, named = stack[-1]
         begins = tag in ("article", "main") or "main" in names.split() and tag != "body"
         aside = aside or tag in ASIDES or (tag == "header" and not article)

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
+import time
 import uuid
 from collections.abc import Iterator
 
@@ -69,12 +71,17 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return fields, dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:]), payload
 
 
+def store_uri(uri: str) -> str:
+    """``uri`` as Arrow's file systems know it: Spark calls S3 ``s3a`` or ``s3n``."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 class BundleWriter:
     """Appends records to one file, frame by frame."""
 
     def __init__(self, folder: str):
         self.name = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-        system, path = fs.FileSystem.from_uri(self.name)
+        system, path = fs.FileSystem.from_uri(store_uri(self.name))
         system.create_dir(path.rpartition("/")[0], recursive=True)
         self.file = system.open_output_stream(path, compression=None)
         self.packer = zstandard.ZstdCompressor(level=3)
@@ -111,7 +118,7 @@ class BundleReader:
     """Reads single frames of a bundle through its seek table."""
 
     def __init__(self, name: str):
-        system, path = fs.FileSystem.from_uri(name)
+        system, path = fs.FileSystem.from_uri(store_uri(name))
         self.file = system.open_input_file(path)
         size = self.file.size()
         count, _, magic = struct.unpack("<IBI", self.file.read_at(9, size - 9))
@@ -173,7 +180,7 @@ def write_archives(
     bundles; the index names only those of the tasks that succeeded.
     """
     folder = folder or run_dir(pages.sparkSession, "warc")
-    date = pages.sparkSession.sql("SELECT date_format(now(), \"yyyy-MM-dd'T'HH:mm:ss'Z'\")").first()[0]
+    date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
     html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), html.alias("html"))
     rows = rows.withColumn("digest", F.unhex(F.sha1(F.col("html").cast("binary"))))

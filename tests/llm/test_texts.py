@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import numpy as np
@@ -183,6 +184,37 @@ def test_layout_names_do_not_hide_the_article():
         assert text(page) == "A story of some length", page
 
 
+def test_no_article_text_is_lost_after_drawings_and_custom_elements():
+    for inside in (
+        '<svg class="i"/>', "<svg-icon></svg-icon>", "<button-group>", "<svg><path d='M0'/></svg>", "<button>Buy</button>",
+        '<svg viewBox="0 > 1" />', "<object>", "<select>", "<script>var a = '<p>';</script>",
+    ):
+        assert html_text.main_text(f"<article><p>One</p>{inside}<p>Two</p></article>", set()) == "One\nTwo", inside
+    assert html_text.main_text("<article><p>If <math><mi>x</mi><mo>=</mo><mn>1</mn></math> then</article>", set()) == "If x=1 then"
+
+
+def test_parts_of_the_article_that_are_none_of_it():
+    for name in (
+        "article-comments", "user-comments", "commentlist", "ad-slot", "ad-unit", "google-ad", "sidebar-2", "cookie-law-info", "relatedPosts",
+    ):
+        page = f'<article class="article-body"><p>Story</p><div class="{name}"><p>Other</p></div></article>'
+        assert html_text.main_text(page, set()) == "Story", name
+
+
+def test_archive_dates_are_utc_and_shared_folders_known(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        index = warc.write_archives(spark.createDataFrame([(1, "http://a", "x")], "page_id long, url string, html string"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    row = index.first()
+    fields, _, _ = warc.parse_record(warc.BundleReader(row.bundle).record(row.frame, row.offset, row.length))
+    written = dt.datetime.fromisoformat(fields["WARC-Date"])
+    assert abs(dt.datetime.now(dt.timezone.utc) - written) < dt.timedelta(minutes=10)
+    assert warc.store_uri("s3a://bucket/a") == "s3://bucket/a" and warc.store_uri("/tmp/s3a://x") == "/tmp/s3a://x"
+
+
 def test_shared_headings_inside_the_article_stay(spark):
     recipe = "<p>Welcome to our kitchen</p>{}<h1>Soup {}</h1><h2>Ingredients</h2><p>{} onions</p>{}<p>All rights reserved</p>"
     rows = [(i, f"https://one.example/{i}", recipe.format("<article>", i, i, "</article>")) for i in range(12)]
