@@ -14,56 +14,77 @@ from rentlens.llm.common import stored, table
 from rentlens.llm.queries import tokenizer_file
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` that no two rows share, in the order of ``doc_id``.
+def _spare(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that no two rows share, in the order of ``doc_id``, and its name.
 
     It is the doc_id itself if every row has one of its own. Otherwise rows are
     numbered, those without an id last, and stored, so that their numbers stay.
     """
+    key = _spare(docs, "row_key")
     if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
-        return docs.withColumn("row_key", F.col("doc_id"))
+        return docs.withColumn(key, F.col("doc_id")), key
     # the place parts rows that share an id, however many they are
-    ordered = docs.withColumn("place", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "place")
-    return stored(ordered.select(*docs.columns, F.monotonically_increasing_id().alias("row_key")), "corpus-keys")
+    place = _spare(docs, "place")
+    ordered = docs.withColumn(place, F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), place)
+    return stored(ordered.select(*docs.columns, F.monotonically_increasing_id().alias(key)), "corpus-keys"), key
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, key: str, gone: DataFrame) -> DataFrame:
     """``docs`` without the rows whose key is in ``gone``, and without the keys."""
     gone = gone.select(F.col("id").alias("gone_key"))
-    return docs.join(gone, docs["row_key"] == gone["gone_key"], "left_anti").drop("row_key")
+    return docs.join(gone, docs[key] == gone["gone_key"], "left_anti").drop(key)
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that trusted text makes improbable."""
-    docs = _keyed(docs)
-    labels = table(spark, folder, "labels").join(docs.select("doc_id", "row_key"), "doc_id").select("row_key", "quality")
-    return _without(docs, quality.quality_scores(docs, labels, id_col="row_key").where("NOT kept"))
+    """Drop documents that trusted text makes improbable.
+
+    Rows that share an id, or have none, are judged one by one."""
+    docs, key = _keyed(docs)
+    labels = table(spark, folder, "labels").join(docs.select("doc_id", key), "doc_id").select(key, "quality")
+    scores = quality.quality_scores(docs, labels, id_col=key)
+    return _without(docs, key, scores.where("NOT kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts, the one with the smallest id."""
-    docs = _keyed(docs)
-    return _without(docs, exact_dedup.exact_duplicates(docs, id_col="row_key", keep="smallest").where("NOT kept"))
+    """Keep one document of each group of equal texts, the one with the smallest id.
+
+    NULL and empty texts are equal. Of rows that also share the id one stays, and a row
+    without an id only if all its copies have none."""
+    docs, key = _keyed(docs)
+    return _without(docs, key, exact_dedup.exact_duplicates(docs, id_col=key, keep="smallest").where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    docs = _keyed(docs)
-    found = simhash.near_duplicates(docs, id_col="row_key", shingle=3, max_bits=3)
-    return _without(docs, found.where("id != component_id"))
+    """Keep the document with the smallest id of each group of near copies.
+
+    Texts without words form one group. Rows that share an id, or have none, are compared one by one."""
+    docs, key = _keyed(docs)
+    found = simhash.near_duplicates(docs, id_col=key, shingle=3, max_bits=3)
+    return _without(docs, key, found.where("id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document has. Documents that
-    lose nothing keep their text as it is; those that lose everything go."""
-    columns, docs = docs.columns, _keyed(docs)
-    left = substring_dedup.remove_repeated_passages(docs, window=50, id_col="row_key").where("n_removed > 0")
-    left = left.select(F.col("id").alias("cut_key"), F.col("kept_text").alias("cut_text"))
-    text = F.coalesce("cut_text", "text")
+    lose nothing keep their text as it is, NULL and empty ones too; those that lose everything go.
+
+    Rows that share an id, or have none, count as documents of their own, the latter last."""
+    columns = docs.columns
+    docs, key = _keyed(docs)
+    left = substring_dedup.remove_repeated_passages(docs, window=50, id_col=key).where("n_removed > 0")
+    cut_key, cut = _spare(docs, "cut_key"), _spare(docs, "cut_text")
+    left = left.select(F.col("id").alias(cut_key), F.col("kept_text").alias(cut))
     return (
-        docs.join(left, docs["row_key"] == left["cut_key"], "left")
-        .where("cut_text IS NULL OR cut_text != ''")
-        .withColumns({"text": text, "n_chars": F.coalesce(F.length("cut_text").cast("long"), "n_chars")})
+        docs.join(left, docs[key] == left[cut_key], "left")
+        .where(F.col(cut).isNull() | (F.col(cut) != ""))
+        .withColumns({"text": F.coalesce(cut, "text"), "n_chars": F.coalesce(F.length(cut).cast("long"), "n_chars")})
         .select(*columns)
     )
 
