@@ -71,3 +71,20 @@ def test_rows_with_repeated_or_missing_ids_are_decided_one_by_one(spark, tmp_pat
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     left = [r.doc_id for r in corpus_pipeline.reject_low_quality(spark, docs, str(tmp_path)).collect()]
     assert None not in left and left.count(7) == 1
+
+
+@pytest.mark.parametrize("last_id", [3, 2])
+def test_columns_named_like_the_keys_are_kept(spark, tmp_path, last_id):
+    """With ids of their own, and with a repeated one."""
+    words = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
+    rows = [(1, words[0]), (2, words[1]), (last_id, f"{words[0]} {words[2]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
+        "*", "'en' lang", "0L n_chars", "'k' Row_Key", "'p' place", "'c' cut_text", "'g' gone_key", "'u' cut_key"
+    )
+    docs.selectExpr("doc_id", "1 quality").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    found = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = corpus_pipeline.stored(stage(spark, found, str(tmp_path)), "test-columns")
+        assert found.columns == docs.columns
+    left = found.collect()
+    assert {r.text for r in left} == set(words) and {tuple(r)[4:] for r in left} == {("k", "p", "c", "g", "u")}
