@@ -1,10 +1,10 @@
 """Exact duplicates by a tree merge of sorted digest runs.
 
-Every task turns its texts into a run of digests. Runs are then merged in
+Every task turns its texts into a run of digests, sorted by digest. Runs are then merged in
 rounds: ``fan_in`` neighbouring runs exchange their rows so that each of the
-partners takes over one part of the digest range, and merges what it received.
-After log(runs) rounds every digest lives in exactly one place. Copies collapse
-at every level, so a text that fills a third of the table costs one row per run.
+partners takes over one part of the digest range, and merges the sorted pieces it received.
+After log(runs) rounds every digest lives in exactly one place. Copies lie side by side in a
+merged run and collapse at every level, so a text that fills a third of the table costs one row per run.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from rentlens._shipping import ship_by_value
@@ -38,35 +40,68 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.mapInArrow(_digest_batches, "id long, digest binary, n_bytes long")
 
 
+def _collapse(rows: pa.Table) -> pa.Table:
+    """One row for each stretch of equal texts."""
+    rows = rows.combine_chunks()
+    other = np.zeros(max(rows.num_rows - 1, 0), bool)
+    for name in ("run", "digest", "n_bytes"):
+        column = rows.column(name)
+        other |= pc.not_equal(column[1:], column[:-1]).to_numpy()
+    firsts = np.flatnonzero(np.r_[True, other])
+    stretch = pa.array(np.r_[0, np.cumsum(other)])
+    merged = (
+        rows.select(["smallest_id", "largest_id", "copies"])
+        .append_column("stretch", stretch)
+        .group_by("stretch", use_threads=False)
+        .aggregate([("smallest_id", "min"), ("largest_id", "max"), ("copies", "sum")])
+        .sort_by("stretch")
+    )
+    columns = [merged.column(name) for name in ("smallest_id_min", "largest_id_max", "copies_sum")]
+    return pa.table([*rows.select(["run", "digest", "n_bytes"]).take(pa.array(firsts)).columns, *columns], rows.schema)
+
+
+def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge equal neighbours of rows sorted by run and digest. Only the last text
+    of a batch is held back, as it may go on in the next one."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = _collapse(rows if held is None else pa.concat_tables([held, rows]))
+        held = rows.slice(rows.num_rows - 1)
+        yield from rows.slice(0, rows.num_rows - 1).to_batches()
+    if held is not None:
+        yield from held.to_batches()
+
+
 def merge_runs(digests: DataFrame, fan_in: int = 8) -> DataFrame:
-    """(digest, n_bytes, smallest_id, largest_id, copies), one row per distinct text."""
-    same_text = ["digest", "n_bytes"]
-    merged = [
-        F.min("smallest_id").alias("smallest_id"),
-        F.max("largest_id").alias("largest_id"),
-        F.sum("copies").alias("copies"),
-    ]
+    """(digest, n_bytes, smallest_id, largest_id, copies), one row per distinct text.
+
+    Each partition of the result is sorted by digest.
+    """
     runs = digests.rdd.getNumPartitions()
     level = digests.select(
-        *same_text,
+        F.spark_partition_id().cast("long").alias("run"),
+        "digest",
+        "n_bytes",
         F.col("id").alias("smallest_id"),
         F.col("id").alias("largest_id"),
         F.lit(1).cast("long").alias("copies"),
-        F.spark_partition_id().alias("run"),
     )
-    level = level.groupBy("run", *same_text).agg(*merged)
+    in_order = ["run", "digest", "n_bytes"]
+    level = level.sortWithinPartitions(*in_order).mapInArrow(merge_sorted, level.schema)
     position = F.conv(F.substring(F.hex("digest"), 1, 8), 16, 10).cast("long")
     parts, groups = 1, runs
     while groups > 1:
         parts, groups = parts * fan_in, -(-groups // fan_in)
         level = (
             level.withColumn("run", F.floor(F.col("run") / fan_in))
-            .withColumn("part", F.shiftright(position * (8 * parts), 32))
-            .repartition(runs, "run", "part")
-            .groupBy("run", "part", *same_text)
-            .agg(*merged)
+            .repartition(runs, "run", F.shiftright(position * (8 * parts), 32))
+            .sortWithinPartitions(*in_order)
+            .mapInArrow(merge_sorted, level.schema)
         )
-    return level.select(*same_text, "smallest_id", "largest_id", "copies")
+    return level.drop("run")
 
 
 def exact_duplicates(
