@@ -1,8 +1,9 @@
 """Near-duplicate documents by SimHash and a Gray-order hierarchical index.
 
 Fingerprints that differ in at most ``max_bits`` bits agree in at least one of
-``max_bits + 1`` blocks of bits, so each distinct fingerprint is sent once per
-block to the task that holds that block value. There the fingerprints are sorted by Gray
+``max_bits + 1`` blocks of bits. This deals the work out: each distinct fingerprint goes once per
+block to the bucket of the block's first bits, of which so many are used that a bucket holds
+some hundreds of fingerprints. There they are sorted by Gray
 rank, which puts similar bit patterns side by side, and grouped level by level.
 An upper node keeps the bits all its members share; a search adds up the
 differences on the way down and leaves a whole group as soon as they exceed the
@@ -11,6 +12,7 @@ limit.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -172,20 +174,6 @@ def _bucket_links(limit: int):
         moved = np.flatnonzero(label != np.arange(len(codes)))
         return index.codes[moved], index.codes[label[moved]]
 
-    def small(codes: np.ndarray, keys: np.ndarray) -> tuple[list, list]:
-        """Buckets of a few rows lie side by side: compare each row with the next ones."""
-        left, right = [], []
-        shift = 1
-        while shift < len(codes):
-            same = keys[shift:] == keys[:-shift]
-            if not same.any():
-                break
-            near = np.flatnonzero(same & (np.bitwise_count(codes[shift:] ^ codes[:-shift]) <= limit))
-            left.append(codes[near])
-            right.append(codes[near + shift])
-            shift += 1
-        return left, right
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [b for b in batches if b.num_rows]
         if not tables:
@@ -197,9 +185,8 @@ def _bucket_links(limit: int):
         keys, codes = keys[order], codes[order]
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         sizes = np.diff(np.r_[starts, len(keys)])
-        few = np.repeat(sizes <= FAN_OUT, sizes)
-        left, right = small(codes[few], keys[few])
-        for start, size in zip(starts[sizes > FAN_OUT], sizes[sizes > FAN_OUT]):
+        left, right = [], []
+        for start, size in zip(starts[sizes > 1], sizes[sizes > 1]):
             a, b = link(codes[start : start + size])
             left.append(a)
             right.append(b)
@@ -210,24 +197,26 @@ def _bucket_links(limit: int):
     return run
 
 
-def block_keys(bits, blocks: int):
-    """One key per block of bits: the block's number and its value."""
+def block_keys(bits, blocks: int, width: int):
+    """One key per block of bits: the block's number and its first ``width`` bits."""
     edges = [64 * i // blocks for i in range(blocks + 1)]
     return F.array(
         *(
-            F.shiftrightunsigned(bits, low).bitwiseAND((1 << (high - low)) - 1) * blocks + i
+            F.shiftrightunsigned(bits, low).bitwiseAND((1 << min(width, high - low)) - 1) * blocks + i
             for i, (low, high) in enumerate(zip(edges, edges[1:]))
         )
     )
 
 
-def near_fingerprints(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
+def near_fingerprints(distinct: DataFrame, max_bits: int = 3, bucket: int = 256) -> DataFrame:
     """(a, b): links that join all fingerprints within ``max_bits`` bits of each other.
 
     ``distinct`` holds distinct 64-bit values in ``bits``. The links span the
     same groups as all close pairs would, in at most one row per value and block.
+    ``bucket`` is about how many fingerprints one index holds; it changes the work, not the result.
     """
-    keyed = distinct.select("bits", F.explode(block_keys(F.col("bits"), max_bits + 1)).alias("key"))
+    width = max(1, math.ceil(math.log2(max(distinct.count(), 1) / bucket)))
+    keyed = distinct.select("bits", F.explode(block_keys(F.col("bits"), max_bits + 1, width)).alias("key"))
     return keyed.repartition("key").mapInArrow(_bucket_links(max_bits), "a long, b long")
 
 
