@@ -3,8 +3,9 @@
 A passage of ``window`` words that occurs in two documents holds, at every
 shorter length, a run of words that both documents pick as their marker: the run
 with the smallest hash. So the search starts with short markers only. Markers
-that repeat across documents are extended to twice their length, those that do not
-drop out, and the last level compares whole windows around what is left.
+that repeat across documents are extended to twice their length, and those that do not
+drop out. The last level compares the whole windows around what is left, by a
+cryptographic digest of their words: hashes of markers may collide, which costs work but no words.
 """
 
 from __future__ import annotations
@@ -56,7 +57,8 @@ class WordRuns:
     """Hashes of the runs of consecutive words of one text, for any run length."""
 
     def __init__(self, words: list[bytes], powers: Powers):
-        joined = np.frombuffer(b" ".join(words) + b" ", np.uint8)
+        self.text = b" ".join(words) + b" "
+        joined = np.frombuffer(self.text, np.uint8)
         powers.reach(len(joined))
         self.down = powers.down
         self.sums = np.r_[np.uint64(0), np.cumsum(LETTERS[joined] * powers.up[: len(joined)])]
@@ -67,6 +69,11 @@ class WordRuns:
         first = self.starts[: len(self.starts) - length + 1]
         return _mix((self.sums[self.ends[length - 1 :]] - self.sums[first]) * self.down[first])
 
+    def digests(self, places: np.ndarray, length: int) -> list[bytes]:
+        """128-bit BLAKE2b of the runs of ``length`` words that start at ``places``."""
+        cuts = zip(self.starts[places].tolist(), self.ends[places + length - 1].tolist())
+        return [hashlib.blake2b(self.text[i:j], digest_size=16).digest() for i, j in cuts]
+
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` consecutive values."""
@@ -96,32 +103,28 @@ def _level(window: int, length: int, shorter: int):
         powers = worker_state("powers", Powers)
         for batch in batches:
             for part in text_slices(batch, 1):
-                ids, runs, places = [], [], []
+                ids, runs, places, digests = [], [], [], []
                 for k, text in enumerate(part.column(1)):
                     words = split_words(text.as_py())
                     if len(words) < window:
                         continue
                     hashes = WordRuns(words, powers)
-                    found = sliding_minimum(hashes.of(length), window - length + 1)
-                    at = np.arange(len(found))
+                    at = np.arange(len(words) - window + 1)
                     if shorter:
                         marks = sliding_minimum(hashes.of(shorter), window - shorter + 1)
                         at = np.flatnonzero(np.isin(marks.view(np.int64), part.column(2)[k].values.to_numpy()))
-                    found = found[at]
+                    ids.append(part.column(0)[k].as_py())
                     if length < window:
-                        found = np.unique(found)
-                        at = at[:0]
-                    ids.append(part.column(0)[k])
-                    runs.append(found.view(np.int64))
-                    places.append(at.astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([i.as_py() for i in ids], pa.int64()),
-                        pa.array(runs, pa.list_(pa.int64())),
-                        pa.array(places, pa.list_(pa.int32())),
-                    ],
-                    ["id", "runs", "places"],
-                )
+                        found = sliding_minimum(hashes.of(length), window - length + 1)[at]
+                        runs.append(np.unique(found).view(np.int64))
+                    else:
+                        digests.append(hashes.digests(at, window))
+                        places.append(at.astype(np.int32))
+                if length < window:
+                    columns = [pa.array(runs, pa.list_(pa.int64()))]
+                else:
+                    columns = [pa.array(digests, pa.list_(pa.binary())), pa.array(places, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *columns], ["id", "runs", "places"][: 1 + len(columns)])
 
     return run
 
@@ -141,11 +144,12 @@ def repeated_windows(texts: DataFrame, copies: DataFrame, window: int, shortest:
     their windows all start in the text they copy.
     """
     lengths = [window]
-    while lengths[0] % 2 == 0 and lengths[0] // 2 >= shortest:
-        lengths.insert(0, lengths[0] // 2)
+    while lengths[0] > 1 and (half := (lengths[0] + 1) // 2) >= shortest:
+        lengths.insert(0, half)
     shorter, searched = 0, texts
     for length in lengths:
-        found = searched.mapInArrow(_level(window, length, shorter), "id long, runs array<long>, places array<int>")
+        columns = "runs array<long>" if length < window else "runs array<binary>, places array<int>"
+        found = searched.mapInArrow(_level(window, length, shorter), f"id long, {columns}")
         if not shorter:
             found = found.join(copies, "id", "left_anti")
         found = stored(found, "substring-dedup", "zstd")
@@ -189,7 +193,7 @@ def _without(window: int):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, shortest: int = 20, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, window: int = 50, shortest: int = 12, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: (id, kept_text, n_words, n_removed).
 

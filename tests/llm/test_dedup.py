@@ -3,7 +3,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
+from pyspark.sql import functions as F
 
 from rentlens.llm import components, embedding_dedup, exact_dedup, simhash, substring_dedup
 
@@ -46,6 +48,30 @@ def test_runs_merge_over_many_partitions(spark):
         assert (row.keep_id, row.group_size) == (max(own), len(own))
 
 
+def test_merged_runs_are_sorted_and_share_no_text(spark):
+    docs = spark.createDataFrame([(i if i % 5 else None, f"text {i % 300}") for i in range(1500)], "doc_id long, text string").repartition(12)
+    merged = exact_dedup.merge_runs(exact_dedup.text_digests(docs), fan_in=3)
+    rows = merged.select("*", F.spark_partition_id().alias("part")).collect()
+    assert len(rows) == len({bytes(r.digest) for r in rows}) == 300 and sum(r.copies for r in rows) == 1500
+    assert len({r.part for r in rows}) > 1
+    for part in {r.part for r in rows}:
+        own = [bytes(r.digest) for r in rows if r.part == part]
+        # a task may hold several ranges, each of them sorted
+        assert sum(a > b for a, b in zip(own, own[1:])) < 12
+
+
+def test_sorted_rows_merge_across_batches():
+    names = ["run", "digest", "n_bytes", "smallest_id", "largest_id", "copies"]
+
+    def batch(*rows):
+        types = [pa.int64(), pa.binary(), *[pa.int64()] * 4]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    parts = [batch((0, b"a", 1, None, None, 1), (0, b"b", 1, 4, 4, 1)), batch((0, b"b", 1, 2, 9, 3)), batch((0, b"b", 1, 3, 3, 1), (1, b"b", 1, 8, 8, 1))]
+    found = [tuple(r.values()) for b in exact_dedup.merge_sorted(iter(parts)) for r in b.to_pylist()]
+    assert found == [(0, b"a", 1, None, None, 1), (0, b"b", 1, 2, 9, 5), (1, b"b", 1, 8, 8, 1)]
+
+
 def test_components_of_chains_stars_and_repeats(spark):
     rng = random.Random(5)
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 160)]
@@ -86,6 +112,28 @@ def test_gray_index_links_what_brute_force_links(spark):
     assert all(((r.a ^ r.b) % (1 << 64)).bit_count() for r in links)
 
 
+def test_every_bucket_is_searched_through_the_index(monkeypatch):
+    held = []
+
+    class Recorded(simhash.GrayIndex):
+        def search(self, first, last, limit):
+            held.extend(self.codes[first:last].tolist())
+            return super().search(first, last, limit)
+
+    monkeypatch.setattr(simhash, "GrayIndex", Recorded)
+    codes = [0, 1, 255, 2**40, 2**41, 2**63 - 1]
+    rows = pa.RecordBatch.from_arrays([pa.array(codes), pa.array([5, 5, 5, 6, 6, 7])], ["bits", "key"])
+    links = {(r["a"], r["b"]) for b in simhash._bucket_links(3)(iter([rows])) for r in b.to_pylist()}
+    assert sorted(held) == codes[:5] and {frozenset(x) for x in links} == {frozenset((0, 1)), frozenset((2**40, 2**41))}
+
+
+def test_gray_index_leaves_groups_early():
+    codes = np.random.default_rng(6).integers(0, 2**63, 2000).astype(np.uint64)
+    index = simhash.GrayIndex(codes)
+    assert len(index.levels) == 4 and all((index.codes[:8] ^ index.levels[1][0][0]) & index.levels[1][1][0] == 0)
+    assert all(len(found) == 0 for found in index.search(0, 2000, 3))
+
+
 def plain_removal(texts, window):
     seen, result = {}, {}
     words = {i: (t or "").encode().split() for i, t in texts.items()}
@@ -115,6 +163,25 @@ def test_repeated_passages_match_brute_force(spark, docs):
     assert substring_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_whose_marker_hashes_collide_stay(spark):
+    # made-up words of two letters in the Thue-Morse order and in its opposite: polynomial hashes modulo 2**64 cannot tell them apart
+    def odd(n):
+        return n.bit_count() & 1
+
+    rng = random.Random(1)
+    plain = ["".join(rng.choices("cdefgh", k=6)) for _ in range(50)]
+    for _ in range(3):
+        texts = []
+        for flip in (0, 1):
+            words = list(plain)
+            words[25:41] = ["".join("ab"[odd(i) ^ odd(j) ^ flip] for j in range(64)) + "x" * 63 for i in range(16)]
+            texts.append(" ".join(words))
+        assert texts[0] != texts[1]
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        assert [r.n_removed for r in substring_dedup.remove_repeated_passages(table).collect()] == [0, 0]
+        plain = ["".join(rng.choices("cdefgh", k=6)) for _ in range(50)]
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((60, 16))
