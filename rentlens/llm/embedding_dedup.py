@@ -1,6 +1,6 @@
 """Near-duplicate embeddings by NN-descent.
 
-Every vector keeps a list of its nearest neighbours so far. The lists start
+Vectors with equal values are searched as one. Every vector keeps a list of its nearest neighbours so far. The lists start
 from vectors that fall on the same side of random planes, and are refined in
 rounds: a neighbour of a neighbour is likely a neighbour. Neighbours outside a
 vector's own group have places of their own, so that copies never fill its list,
@@ -12,6 +12,7 @@ the groups found are then counted exactly, block by block.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -35,9 +36,9 @@ def rows_of(column) -> np.ndarray:
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scale vectors to length one; leave out those that cannot be compared."""
+    """Scale vectors to length one, with a digest of label and values; leave out those that cannot be compared."""
     for batch in batches:
-        ids, groups, units = [], [], []
+        ids, groups, units, digests = [], [], [], []
         for row, label, vector in zip(*(c.to_pylist() for c in batch.columns)):
             values = np.array([np.nan if v is None else v for v in vector or ()], float)
             top = np.abs(values).max() if len(values) else 0.0
@@ -45,9 +46,10 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 values = values / top
                 ids.append(row)
                 groups.append(f"{len(values)} {label}")
-                units.append(values / math.sqrt(values @ values))
+                units.append(values / math.sqrt(values @ values) + 0.0)
+                digests.append(hashlib.blake2b(units[-1].tobytes() + groups[-1].encode(), digest_size=16).digest())
         columns = [pa.array(ids, pa.int64()), pa.array(groups, pa.string()), pa.array(units, pa.list_(pa.float64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "label", "unit"])
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(digests, pa.binary())], ["id", "label", "unit", "digest"])
 
 
 def _sides(planes: int, tables: range, seed: int):
@@ -243,7 +245,10 @@ def all_missed_links(known: DataFrame, threshold: float) -> DataFrame:
 
 
 def count_links(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """(id, n_links): links of each grouped vector, from all pairs of blocks of its group."""
+    """(id, n_links): links of each grouped vector, from all pairs of blocks of its group.
+
+    ``copies`` in ``vectors`` says for how many equal vectors a row stands.
+    """
     sizes = groups.groupBy("component").agg((F.ceil(F.count("*") / BLOCK)).alias("blocks"))
     members = vectors.join(groups, vectors.id == groups.node).join(sizes, "component")
     members = members.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
@@ -252,12 +257,12 @@ def count_links(vectors: DataFrame, groups: DataFrame, threshold: float) -> Data
     spread = F.when(F.col("blocks") == 1, F.concat(F.lit("s"), F.pmod(F.xxhash64("component"), F.lit(256)))).otherwise(
         F.concat_ws(" ", "component", F.least("own", "other"), F.greatest("own", "other"))
     )
-    members = members.select(spread.alias("cell"), "component", "own", "id", "unit")
+    members = members.select(spread.alias("cell"), "component", "own", "id", "unit", "copies")
 
     def count(table: pa.Table) -> pa.Table:
         table = table.sort_by("component").combine_chunks()
         components, own = table.column("component").to_numpy(), table.column("own").to_numpy()
-        ids = table.column("id").to_numpy()
+        ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
         starts = np.flatnonzero(np.r_[True, components[1:] != components[:-1]])
         links = np.zeros(len(ids), np.int64)
         for start, end in zip(starts, np.r_[starts[1:], len(ids)]):
@@ -266,7 +271,7 @@ def count_links(vectors: DataFrame, groups: DataFrame, threshold: float) -> Data
             np.fill_diagonal(near, False)
             if len(blocks := np.unique(own[start:end])) > 1:
                 near &= own[start:end, None] != own[None, start:end]
-            links[start:end] = near.sum(axis=1)
+            links[start:end] = near @ copies[start:end]
         return pa.table({"id": ids, "n": links})
 
     return members.groupBy("cell").applyInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
@@ -289,13 +294,19 @@ def near_duplicate_vectors(
     precision, is at least ``threshold``. ``component_id`` is the smallest id that
     links lead to. NULL and zero vectors, vectors with NULL or non-finite
     components and rows with a NULL label or id have no links. Vectors with equal values are
-    linked like others. The search goes on until, of at least ``audit`` linked vectors
+    linked like others. Rows that repeat an id count as one vector and are taken to have the same
+    values. An empty table gives an empty result; other columns are not read. The search goes on until, of at least ``audit`` linked vectors
     from different groups, at most ``1 - least_recall`` have a link out of their group.
     """
     ids = F.col(id_col).cast("long").alias("id")
     label = F.col(label_col).cast("string").alias("label")
     rows = embeddings.select(ids, label, F.col(vector_col).cast("array<double>").alias("unit"))
-    vectors = stored(rows.mapInArrow(_units, "id long, label string, unit array<double>"), "embedding-dedup")
+    units = stored(rows.mapInArrow(_units, "id long, label string, unit array<double>, digest binary"), "embedding-dedup")
+    members = units.select("id", "digest").distinct()
+    sizes = members.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    sizes = stored(sizes, "embedding-dedup")
+    vectors = units.join(sizes, ["id", "digest"]).dropDuplicates(["id"]).select("id", "label", "unit", "copies")
+    vectors = stored(vectors, "embedding-dedup")
     largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     angle = math.acos(threshold)
     planes = max(0, math.ceil(math.log2(max(largest, 1) / 16)))
@@ -329,7 +340,13 @@ def near_duplicate_vectors(
     if lost:
         groups = stored(connected_components(pairs.where(F.col("cosine") >= threshold)), "embedding-dedup")
     counts = count_links(vectors, groups, threshold)
-    named = groups.join(counts, groups.node == counts.id).select("node", "component", "n_links")
+    linked = groups.join(counts, groups.node == counts.id).select("node", "component", "n_links")
+    found = sizes.join(linked, sizes.id == linked.node, "left").select(
+        "digest",
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "id").alias("component"),
+    )
+    named = members.join(found, "digest").dropDuplicates(["id"]).withColumnRenamed("id", "node")
     return embeddings.select(ids).join(named, F.col("id") == F.col("node"), "left").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )

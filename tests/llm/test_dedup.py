@@ -205,6 +205,13 @@ def test_near_vectors_match_brute_force(spark):
     assert embedding_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_equal_vectors(spark):
+    rows = [(5, 0, [1.0, 0.0]), (5, 0, [1.0, 0.0]), (6, 0, [2.0, -0.0]), (7, 0, [1.0, 0.1]), (8, 1, [1.0, 0.0]), (9, 2, [0.0, 1.0]), (4, 2, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    found = sorted(tuple(r) for r in embedding_dedup.near_duplicate_vectors(table).collect())
+    assert found == [(4, 1, 4), (5, 2, 5), (5, 2, 5), (6, 2, 5), (7, 2, 5), (8, 0, 8), (9, 1, 4)]
+
+
 def test_a_large_group_does_not_hide_missed_pairs(spark):
     # a narrow cone: a third are near copies of one vector, and 400 pairs have a cosine of about 0.95
     rng = np.random.default_rng(8)
