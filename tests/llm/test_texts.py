@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 
 import numpy as np
 import pytest
@@ -222,3 +223,40 @@ def test_shared_headings_inside_the_article_stay(spark):
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
     for row in html_text.extract_main_text(table).collect():
         assert row.text == f"Soup {row.id}\nIngredients\n{row.id} onions"
+
+
+def test_article_found_by_template_alone(spark):
+    """Made-up sites whose elements have no telling name, and whose menus and footers differ from page to page."""
+    rng = random.Random(3)
+
+    def words(n):
+        return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+
+    rows, expected = [], {}
+    for i in range(40):
+        title, paragraphs = words(5), [words(rng.randint(1, 60)) for _ in range(rng.randint(1, 6))]
+        expected[i] = "\n".join([title, "Our view", *paragraphs])
+        notice = f"<p>{words(2)}" if i % 3 else ""
+        story = f"<div><h1>{title}</h1><h2>Our view</h2><div>{''.join(f'<p>{p}</p>' for p in paragraphs)}</div></div>"
+        page = f"<body><div>{words(4)}{notice}</div>{story}<div><p>Printed by {words(1)} in our house, all rights reserved</p></div></body>"
+        rows.append((i, f"https://h{i % 2}.example/{i}", page))
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    assert {r.id: r.text for r in html_text.extract_main_text(table).collect()} == expected
+
+
+def test_template_text_with_a_changing_word_is_cut_at_the_ends(spark):
+    """A made-up site without any element around its articles."""
+    page = "<p>Hello guest{0}, read our daily news</p><h1>Title {0}</h1><p>Body{0} text{0} of{0} it</p><p>Seen by reader{0} and many other people</p>"
+    rows = [(i, f"https://one.example/{i}", page.format(i)) for i in range(10)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.text for r in found.collect()} == {f"Title {i}\nBody{i} text{i} of{i} it" for i in range(10)}
+
+
+def test_classes_keep_their_order_and_nest():
+    outer, inner, across = {1: 10, 2: 10, 3: 10}, {4: 20, 5: 20}, {6: 30, 7: 30}
+    orders = html_text.class_orders([1, 4, 5, 4, 5, 2, 3], outer | inner)
+    assert None not in orders.values() and set(orders) == {10, 20}
+    assert orders[10] != html_text.class_orders([2, 1, 3], outer)[10]
+    assert html_text.class_orders([4, 5, 5, 4], inner)[20] is None  # changes its order on the page
+    assert html_text.class_orders([1, 6, 2, 7, 3], outer | across)[30] is None  # lies across two slots
+    assert html_text.class_orders([1, 2], outer)[10] is None  # incomplete
