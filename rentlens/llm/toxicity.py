@@ -35,7 +35,7 @@ def bare(word: str) -> str:
 def term_keys(text: str) -> set[str]:
     """Every word of a text, marked as complete, and its possible stems."""
     words = {bare(w) for w in set(text.lower().split())}
-    keys = {w + END for w in words if 2 < len(w) < 30}
+    keys = {w + END for w in words if w}
     return keys | {w[:n] for w in words for n in STEM_LENGTHS if len(w) > n}
 
 
@@ -135,8 +135,12 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def learn_terms(labelled: DataFrame, max_terms: int = 2000) -> list[str]:
-    """Terms whose presence depends on the label more than chance over all terms would allow."""
+def learn_terms(labelled: DataFrame) -> list[str]:
+    """Terms whose presence depends on the label more than chance over all terms would allow.
+
+    All such terms are taken, words of any length among them, but for those that a stronger one covers.
+    ``labelled`` is a bounded sample, which bounds their number.
+    """
     n, n_toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not n_toxic or n_toxic == n:
         return []
@@ -155,20 +159,17 @@ def learn_terms(labelled: DataFrame, max_terms: int = 2000) -> list[str]:
         .withColumn("evidence", evidence)
         .where(F.col("evidence") > 2 * math.log(100 * n))
         .orderBy(F.desc("evidence"), F.desc(F.length("term")), "term")
-        .limit(20 * max_terms)
         .select("term")
     )
-    chosen: list[str] = []
+    chosen: dict[str, None] = {}
     heads: set[str] = set()
     for (term,) in ranked.collect():
         own = {term[:i] for i in range(1, len(term) + 1)}
-        if term in heads or own & set(chosen[:max_terms]):
+        if term in heads or own & chosen.keys():
             continue
-        chosen.append(term)
+        chosen[term] = None
         heads |= own
-        if len(chosen) == max_terms:
-            break
-    return chosen
+    return list(chosen)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
@@ -203,10 +204,10 @@ def _scorer(terms: list[str], weights: list[float] | None):
     return run
 
 
-def train(labelled: DataFrame, max_terms: int = 2000) -> tuple[list[str], list[float]]:
+def train(labelled: DataFrame) -> tuple[list[str], list[float]]:
     """Terms and model weights from (text, label) rows; ``labelled`` is a bounded sample."""
     labelled = labelled.select("text", F.col("label").cast("long").alias("label"))
-    terms = learn_terms(labelled, max_terms)
+    terms = learn_terms(labelled)
     rows = labelled.select(F.col("label").alias("key"), "text").mapInArrow(
         _scorer(terms, None), "key long, x array<double>"
     )
@@ -231,7 +232,8 @@ def toxicity_scores(
     The model is fitted on at most ``max_labelled`` rows of ``labels``, chosen
     by a hash of their id. Rows with a NULL id or label are not used. NULL, empty and blank texts
     get the score of a text without any hit. Without usable labels every
-    text gets the same low score.
+    text gets the same low score. Texts are scored whole, however long; repeated rows are scored
+    each, an empty table gives no rows, and other columns are ignored.
     """
     usable = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label")).dropna()
     sample = usable.orderBy(F.xxhash64("id"), "id").limit(max_labelled)

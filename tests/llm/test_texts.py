@@ -260,3 +260,16 @@ def test_classes_keep_their_order_and_nest():
     assert html_text.class_orders([4, 5, 5, 4], inner)[20] is None  # changes its order on the page
     assert html_text.class_orders([1, 6, 2, 7, 3], outer | across)[30] is None  # lies across two slots
     assert html_text.class_orders([1, 2], outer)[10] is None  # incomplete
+
+
+def test_toxic_words_of_any_length_are_learned(spark):
+    """Made-up words stand for insults: 2,500 different ones, a very short and a very long one."""
+    insults = ["zq", "zyx" * 15, *(f"k{i:04d}v" for i in range(2500))]
+    rows = [(" ".join(["plain", "words", *insults]), 1)] * 20 + [("plain words of a calm text", 0)] * 60
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "text string, label long"))
+    lexicon = toxicity.Lexicon(terms)
+    assert all(lexicon.kind(word) for word in insults)
+    assert not any(lexicon.kind(word) for word in "plain words of a calm text".split())
+    assert toxicity.toxicity_scores(
+        spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
+    ).count() == 0
