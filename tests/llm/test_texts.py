@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -122,6 +123,45 @@ def test_quality_model_is_a_distribution(spark):
         assert np.isclose(sum(np.exp(-loss[run(context + last)]) for last in "abc?"), 1, atol=1e-5)
 
 
+def test_quality_model_equals_a_plain_computation(spark):
+    """Interpolated modified Kneser-Ney, worked out run by run over a made-up text."""
+    rng = random.Random(5)
+    text = "".join(rng.choices("abcdefghijklmnopqrst", weights=[1 / (i + 1) ** 1.5 for i in range(20)], k=4000))
+    levels = [Counter(text[i : i + 4] for i in range(len(text) - 3))]
+    for _ in range(3):
+        levels.append(Counter(run[1:] for run in levels[-1]))
+
+    def discount(level, n):
+        kinds = Counter(level.values())
+        if not (kinds[1] and kinds[2]):
+            y = 0.5
+        else:
+            y = kinds[1] / (kinds[1] + 2 * kinds[2])
+        k = min(n, 3)
+        value = k - (k + 1) * y * kinds[k + 1] / kinds[k] if kinds[k] and kinds[k + 1] else k / 2
+        return min(max(value, 0.1), k - 0.05)
+
+    def probability(run):
+        if not run:
+            return 1 / (len(levels[3]) + 1)
+        level = levels[4 - len(run)]
+        after = {r: n for r, n in level.items() if r[:-1] == run[:-1]}
+        if not after:
+            return probability(run[1:])
+        own = after[run] - discount(level, after[run]) if run in after else 0
+        held = sum(discount(level, n) for n in after.values())
+        return (own + held * probability(run[1:])) / sum(after.values())
+
+    def number(run):
+        return sum(ord(c) << 16 * i for i, c in enumerate(reversed(run)))
+
+    asked = sorted(set(rng.sample(sorted(levels[0]), 30)) | {"".join(rng.choices("abcdeqrstz", k=4)) for _ in range(30)})
+    counts = spark.createDataFrame([(number(r), n) for r, n in levels[0].items()], "run long, n long")
+    loss = {r.run: r.loss for r in quality.kneser_ney(spark.createDataFrame([(number(r),) for r in asked], "run long"), counts).collect()}
+    for run in asked:
+        assert np.isclose(loss[number(run)], -np.log(probability(run)), atol=1e-4), run
+
+
 def test_quality_losses_do_not_depend_on_blocks(spark):
     # repeated rows, a NULL, characters of one to four bytes, a NUL and a text beyond one block
     texts = ["", None, "a", "na\u00efve \u6f22\u5b57 \U0001f600 end", "a\0b", "some words " * 900, "a"]
