@@ -59,3 +59,11 @@ def test_words_of_trusted_text_decide(mixed):
 def test_no_python_in_the_plan(mixed):
     plan = quality_rules(*mixed)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_words_of_every_trusted_text_count(spark):
+    # made-up texts, each trusted one with words of its own
+    texts = [(i, " ".join(f"own{i}.{n}" for n in range(60)) if i < 12 else "other words " * 30) for i in range(24)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(12)], "doc_id long, quality int")
+    assert sorted(r.id for r in quality_rules(docs, labels).where("score > 0").collect()) == list(range(12))
