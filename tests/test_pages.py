@@ -3,10 +3,11 @@ into pages in Spark, parsed back, and compared with the rows they came from.
 
 All markup, addresses and URLs here are made up for the tests."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rentlens.operators import crawl, extract, stats
-from rentlens.operators.html_parse import parse_pages
+from rentlens.operators.html_parse import page_groups, parse_pages
 from rentlens.sources import tables
 from rentlens.sources.tables import DISTRICTS_SCHEMA
 
@@ -154,3 +155,10 @@ def test_card_round_trip(spark):
     got = sorted((r.url, r.item_pos, r.addr, r.price) for r in out)
     want = sorted((f"u{p}", i, a.replace("&amp;", "&"), pr) for p, i, a, pr in listings)
     assert got == want
+
+
+def test_pages_are_parsed_in_small_groups():
+    bodies = [b"x" * 400, None, b"x" * 700, b"x" * 5000, b"", b"x" * 10]
+    batch = pa.RecordBatch.from_pydict({"body": pa.array(bodies, pa.binary())})
+    groups = [group.column("body").to_pylist() for group in page_groups([batch, batch.slice(0, 0)], most_bytes=1000)]
+    assert groups == [bodies[:2], bodies[2:3], bodies[3:4], bodies[4:], []]
