@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rentlens.functions.price import NEGOTIABLE, PRICE_HI, PRICE_LO, is_valid_price, parse_price, price_class
 from rentlens.functions.text import decode_utf8, is_utf8_charset, _decode_other
 from rentlens.operators.crawl import frontier
+from rentlens.operators.partitions import deal
 
 REJECTION_CLASSES = ("null_price", "negotiable", "unparseable", "below", "above", "valid")
 
@@ -42,7 +43,8 @@ def repeated_listings(listings_raw: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (NULL equal to NULL) with more
     than one member, and their size."""
     cols = listings_raw.columns
-    return listings_raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    rows = deal(listings_raw, listings_raw.count(), *cols)
+    return rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def decodable(body: str = "body", charset: str = "charset", profile: str = "profile"):
